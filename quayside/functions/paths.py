@@ -22,8 +22,8 @@ def glob_to_regex_column(pattern: str | Column) -> Column:
     """``glob_to_regex`` for a pattern held in a column (one per row), so a
     table of feeds can be matched against a table of files in one join."""
     p = F.col(pattern) if isinstance(pattern, str) else pattern
-    quoted = F.concat(F.lit(r"\Q"), F.regexp_replace(p, r"\\E", r"\\E\\\\E\\Q"), F.lit(r"\E"))
-    return F.concat(F.lit("^"), F.regexp_replace(quoted, r"\*", r"\\E[^/]*\\Q"), F.lit("$"))
+    escaped = F.regexp_replace(p, r"([\\.^$|?+()\[\]{}])", r"\\$1")
+    return F.concat(F.lit("^"), F.regexp_replace(escaped, r"\*", "[^/]*"), F.lit("$"))
 
 
 def file_name(path: str | Column) -> Column:
