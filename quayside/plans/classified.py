@@ -19,6 +19,26 @@ from quayside.operators.metrics import observe_counts
 from quayside.operators.sink_checks import OUTCOMES, SINK_REJECTED, outcome_columns
 from quayside.sources import tables
 
+# DuckDB form of the destination's timestamp rule: from ``parts`` (regexp
+# groups ``p`` of the warehouse pattern) to ``event_ts``, null when refused.
+TYPED_PARTS_SQL = r"""
+  SELECT *,
+    CASE WHEN p.y <> '' AND TRY_CAST(p.y AS INT) >= 1 AND TRY_CAST(p.s AS INT) < 60
+              AND (p.z NOT SIMILAR TO '[+-].*'
+                   OR (TRY_CAST(substr(p.z, 2, 2) AS INT) * 60 + TRY_CAST(substr(p.z, 5, 2) AS INT) <= 1080
+                       AND TRY_CAST(substr(p.z, 5, 2) AS INT) < 60))
+         THEN try_strptime(printf('%04d-%02d-%02d %02d:%02d:%02d', TRY_CAST(p.y AS INT), TRY_CAST(p.mo AS INT),
+                                   TRY_CAST(p.d AS INT), TRY_CAST(p.h AS INT), TRY_CAST(p.mi AS INT), TRY_CAST(p.s AS INT)),
+                            '%Y-%m-%d %H:%M:%S')
+              + to_microseconds(TRY_CAST(rpad(p.f, 6, '0') AS BIGINT))
+              - CASE WHEN p.z SIMILAR TO '[+-].*'
+                     THEN to_minutes((CASE WHEN p.z[1] = '-' THEN -1 ELSE 1 END)
+                                     * (TRY_CAST(substr(p.z, 2, 2) AS INT) * 60 + TRY_CAST(substr(p.z, 5, 2) AS INT)))
+                     ELSE INTERVAL 0 MINUTE END
+    END AS event_ts
+  FROM parts
+"""
+
 # DuckDB form of the routing and sink rules over ``feed_lines``, as CTEs.
 # The split uses the same field pattern without possessive quantifiers
 # (RE2 never backtracks).  Each report's SQL appends its own SELECT.
@@ -49,22 +69,7 @@ parts AS (
   FROM routed
 ),
 typed AS (
-  SELECT *,
-    CASE WHEN p.y <> '' AND TRY_CAST(p.y AS INT) >= 1 AND TRY_CAST(p.s AS INT) < 60
-              AND (p.z NOT SIMILAR TO '[+-].*'
-                   OR (TRY_CAST(substr(p.z, 2, 2) AS INT) * 60 + TRY_CAST(substr(p.z, 5, 2) AS INT) <= 1080
-                       AND TRY_CAST(substr(p.z, 5, 2) AS INT) < 60))
-         THEN try_strptime(printf('%04d-%02d-%02d %02d:%02d:%02d', TRY_CAST(p.y AS INT), TRY_CAST(p.mo AS INT),
-                                   TRY_CAST(p.d AS INT), TRY_CAST(p.h AS INT), TRY_CAST(p.mi AS INT), TRY_CAST(p.s AS INT)),
-                            '%Y-%m-%d %H:%M:%S')
-              + to_microseconds(TRY_CAST(rpad(p.f, 6, '0') AS BIGINT))
-              - CASE WHEN p.z SIMILAR TO '[+-].*'
-                     THEN to_minutes((CASE WHEN p.z[1] = '-' THEN -1 ELSE 1 END)
-                                     * (TRY_CAST(substr(p.z, 2, 2) AS INT) * 60 + TRY_CAST(substr(p.z, 5, 2) AS INT)))
-                     ELSE INTERVAL 0 MINUTE END
-    END AS event_ts
-  FROM parts
-),
+@TYPED@),
 outcomes AS (
   SELECT *,
     CASE WHEN status <> 'valid' THEN status
@@ -76,7 +81,7 @@ outcomes AS (
     END AS error_line
   FROM typed
 )
-""".replace("@SHAPE@", LENIENT_TIMESTAMP_SHAPE).replace("@WAREHOUSE@", WAREHOUSE_TIMESTAMP)
+""".replace("@TYPED@", TYPED_PARTS_SQL).replace("@SHAPE@", LENIENT_TIMESTAMP_SHAPE).replace("@WAREHOUSE@", WAREHOUSE_TIMESTAMP)
 
 
 def error_line(outcome: Column, line: Column) -> Column:

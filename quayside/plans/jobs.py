@@ -13,15 +13,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.paths import LANDING_PATTERN
+from quayside.functions.paths import LANDING_PATTERN, is_hidden_name
 from quayside.functions.slots import arrival_time, poll_start
 from quayside.operators import files as file_ops
 from quayside.operators.sink_checks import ERROR_OUTCOMES, LOADED
-from quayside.plans.classified import classify, classified_lines
+from quayside.plans.classified import ROUTED_LINES_SQL, classify, classified_lines
 from quayside.plans.dead_letters import reprocessed_outcomes
+from quayside.plans.landing import LINE_ARRIVALS_CTE, lines_with_arrival
 from quayside.sinks.table import (append_table, dynamic_partition_overwrite, in_table_order, require_table,
                                    write_batch)
-from quayside.sinks.text import write_windowed_text
+from quayside.session import new_work_dir
+from quayside.sinks.text import read_windowed_text, write_windowed_text
 from quayside.sources import tables
 
 # Largest number of polls joined by broadcast (a month of 5-minute polls is
@@ -130,3 +132,108 @@ def replay_batches(spark: SparkSession, tables_dir: str, table_name: str, stream
                 in_table_order(batches, columns).write.insertInto(table_name, overwrite=True)
     finally:
         batches.unpersist()
+
+
+def write_error_files(spark: SparkSession, tables_dir: str, error_dir: str | None = None,
+                      error_shards: int = 1) -> DataFrame:
+    """Write the error lines of every landed line as text by arrival hour,
+    one file per pane (here one run, so one pane per hour), and return what
+    the files hold: ``window_start, line``."""
+    error_dir = error_dir or new_work_dir(spark, "error-files")
+    errors = lines_with_arrival(spark, tables_dir).filter(F.col("error_line").isNotNull()).select(
+        F.col("error_line").alias("line"), "arrival", "file_id", "line_no")
+    write_windowed_text(errors, error_dir, "arrival", shards=error_shards, spread_cols=("file_id", "line_no"))
+    return read_windowed_text(spark, error_dir).select("window_start", "line")
+
+
+ERROR_LINES_BY_WINDOW_SQL = "WITH " + LINE_ARRIVALS_CTE + """
+SELECT window_start, error_line AS line FROM arrivals WHERE error_line IS NOT NULL
+"""
+
+# DuckDB form of the glob rule: '*' is any run of characters except '/'.
+GLOB_REGEX_SQL = "'^' || replace(regexp_replace(file_pattern, '([.^$|?+()\\[\\]{}\\\\])', '\\\\\\1', 'g'), '*', '[^/]*') || '$'"
+
+FEED_REPORT_SQL = "WITH " + ROUTED_LINES_SQL + """,
+ranked AS (
+  SELECT f.*, row_number() OVER (PARTITION BY file_path ORDER BY discovered_ts, file_id) AS path_rank
+  FROM delivered_files f
+),
+feed_files AS (
+  SELECT r.file_id, c.feed_id FROM ranked r JOIN feeds c
+    ON regexp_full_match(r.file_path, """ + GLOB_REGEX_SQL + """)
+  WHERE r.path_rank = 1 AND NOT regexp_matches(regexp_extract(r.file_path, '([^/]*)$', 1), '^[_.]')
+),
+per_feed AS (
+  SELECT ff.feed_id, count(*) FILTER (WHERE o.outcome = 'loaded') AS loaded_rows,
+         count(*) FILTER (WHERE o.outcome IN ('field_count', 'bad_timestamp', 'sink_rejected')) AS error_lines
+  FROM outcomes o JOIN feed_files ff USING (file_id) GROUP BY 1
+)
+SELECT c.feed_id, c.table_name, coalesce(p.loaded_rows, 0) AS loaded_rows, coalesce(p.error_lines, 0) AS error_lines
+FROM feeds c LEFT JOIN per_feed p USING (feed_id)
+"""
+
+
+@dataclass
+class FeedJob:
+    """Parameters of one feed's ingest job."""
+    feed_id: int
+    file_pattern: str
+    table_name: str
+    error_dir: str
+
+
+def feed_jobs(spark: SparkSession, tables_dir: str, error_root: str = "",
+              table_names: dict[str, str] | None = None) -> list[FeedJob]:
+    """One job per row of the small ``feeds`` configuration table.
+
+    ``error_root`` is prefixed to each feed's error folder and
+    ``table_names`` may point a configured table name at another table.
+    """
+    rows = tables.feeds(spark, tables_dir, "feed_id", "file_pattern", "table_name", "error_prefix").collect()
+    names = table_names or {}
+    return [FeedJob(r.feed_id, r.file_pattern, names.get(r.table_name, r.table_name),
+                    error_root.rstrip("/") + r.error_prefix) for r in sorted(rows, key=lambda r: r.feed_id)]
+
+
+def ingest_feeds(spark: SparkSession, tables_dir: str, error_root: str = "",
+                 table_names: dict[str, str] | None = None) -> DataFrame:
+    """Run every feed's ingest as a batch and report, per feed, the rows
+    loaded and the error lines written (zero for a feed with no files).
+
+    A feed reads the visible files matching its pattern whose path was not
+    discovered earlier.  All feeds' lines are classified in one pass and
+    persisted; each job then writes its own table and error folder.
+    """
+    jobs = feed_jobs(spark, tables_dir, error_root, table_names)
+    for job in jobs:
+        require_table(spark, job.table_name)
+    config = tables.feeds(spark, tables_dir, "feed_id", "file_pattern", "table_name")
+    listing = tables.delivered_files(spark, tables_dir, "file_id", "file_path", "discovered_ts")
+    firsts = file_ops.first_per_path(listing)
+    visible = listing.filter(~is_hidden_name("file_path")).join(firsts, "file_id", "left_semi")
+    feed_files = file_ops.match_patterns(visible, config.select("feed_id", "file_pattern")).select(
+        "file_id", "feed_id", "discovered_ts")
+    lines = tables.feed_lines(spark, tables_dir, "file_id", "line_no", "arrival_ts", "line")
+    joined = lines.join(feed_files, "file_id").withColumn("arrival", arrival_time("arrival_ts", "discovered_ts"))
+    classified = classify(joined).select("feed_id", "outcome", "typed", "error_line", "arrival")
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for job in jobs:
+            mine = classified.filter(F.col("feed_id") == job.feed_id)
+            write_batch(mine.filter(F.col("outcome") == LOADED).select("typed.*"), job.table_name,
+                        f"feed-{job.feed_id}", 0)
+            errors = mine.filter(F.col("error_line").isNotNull()).select(
+                F.col("error_line").alias("line"), "arrival",
+                F.lit(f"feed-{job.feed_id}").alias("stream_id"), F.lit(0).cast("long").alias("batch_id"))
+            write_windowed_text(errors, job.error_dir, "arrival", ("stream_id", "batch_id"))
+        counts = classified.groupBy("feed_id").agg(
+            F.count(F.when(F.col("outcome") == LOADED, F.lit(1))).alias("loaded_rows"),
+            F.count(F.when(F.col("outcome").isin(*ERROR_OUTCOMES), F.lit(1))).alias("error_lines"),
+        ).collect()
+    finally:
+        classified.unpersist()
+    by_feed = {r.feed_id: (r.loaded_rows, r.error_lines) for r in counts}
+    report = [(j.feed_id, by_feed.get(j.feed_id, (0, 0))[0], by_feed.get(j.feed_id, (0, 0))[1]) for j in jobs]
+    result = spark.createDataFrame(report, "feed_id BIGINT, loaded_rows BIGINT, error_lines BIGINT")
+    return config.select("feed_id", "table_name").join(result, "feed_id").select(
+        "feed_id", "table_name", "loaded_rows", "error_lines")

@@ -77,6 +77,15 @@ def match_files_to_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.select("file_id").join(best, "file_id", "left")
 
 
+FEED_OF_FILE_SQL = r"""
+SELECT f.file_id, min(c.feed_id) AS feed_id
+FROM delivered_files f LEFT JOIN feeds c
+  ON regexp_full_match(f.file_path,
+       '^' || replace(regexp_replace(c.file_pattern, '([.^$|?+()\[\]{}\\])', '\\\1', 'g'), '*', '[^/]*') || '$')
+GROUP BY f.file_id
+"""
+
+
 def discovery_lag_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds from last modification to discovery, per feed: file count,
     approximate median and exact maximum."""
