@@ -38,9 +38,15 @@ def drop_late(stream: DataFrame, row_id: str, time_col: str = "arrival", window:
     ``row_id`` must be unique per row so that repeated lines both survive.
     State for a window is dropped once the watermark passes its end.
     """
-    windowed = stream.withWatermark(time_col, lateness).withColumn("window", F.window(time_col, window))
+    watermarked = stream.withWatermark(time_col, lateness)
+    others = [c for c in stream.columns if c != time_col]
+    # The raw time travels as plain microseconds: a second event-time column
+    # next to the window would be refused, and the window must decide lateness.
+    windowed = watermarked.select(*others, F.unix_micros(time_col).alias("_micros"),
+                                  F.window(time_col, window).alias("window"))
     kept = windowed.dropDuplicates(["window", row_id])
-    return kept.withColumn("window_start", F.col("window.start")).drop("window")
+    return kept.select(*others, F.timestamp_micros("_micros").alias(time_col),
+                       F.col("window.start").alias("window_start"))
 
 
 def poll_watermarks(errors: DataFrame, poll_col: str = "poll_start", time_col: str = "arrival",
