@@ -32,11 +32,9 @@ WAREHOUSE_TIMESTAMP = (
     r"\.([0-9]{1,6})(Z| UTC|[+-][0-9]{2}:[0-9]{2})?$"
 )
 
-# Zone suffix of such text.
-ZONE_SUFFIX = r"(Z| UTC|[+-][0-9]{2}:[0-9]{2})$"
-
-# Largest UTC offset a zone may have, in minutes (18 hours).
-MAX_OFFSET_MINUTES = 18 * 60
+# Spark datetime pattern for that text once its zone is Z or an offset:
+# one-letter fields take 1 or 2 digits, SSSSSS takes 1 to 6.
+PARSE_PATTERN = "yyyy-M-d H:m:s.SSSSSSXXX"
 
 
 def _col(c: str | Column) -> Column:
@@ -55,29 +53,16 @@ def warehouse_timestamp(text: str | Column) -> Column:
     """The instant a ``TIMESTAMP`` column stores for ``text``, or null if the
     column would refuse it.
 
-    Text without a zone is UTC.  Calendar checks come from
-    ``try_make_timestamp`` (month, day of month, hour, minute); second 60 and
-    year 0 are refused explicitly because ``make_timestamp`` would roll them
-    over or accept them.
+    One regex test of the layout, one rewrite that turns a missing zone or
+    `` UTC`` into ``Z``, then Spark's own datetime parser, which checks the
+    calendar (month, day of month, hour, minute, second 0-59) and offsets up
+    to 18 hours.  Year 0 is refused separately.  The result does not depend
+    on the session time zone.
     """
     s = F.trim(_col(text))
-    zone = F.regexp_extract(s, ZONE_SUFFIX, 1)
-    parts = F.split(F.regexp_replace(s, ZONE_SUFFIX, ""), "[- :.]")
-
-    def part(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
-
-    seconds = F.concat(F.get(parts, 5), F.lit("."), F.rpad(F.get(parts, 6), 6, "0")).try_cast("decimal(8,6)")
-    utc_value = F.try_make_timestamp(part(0), part(1), part(2), part(3), part(4), seconds, F.lit("UTC"))
-    is_offset = zone.rlike("^[+-]")
-    offset_hours = F.substring(zone, 2, 2).try_cast("int")
-    offset_mins = F.substring(zone, 5, 2).try_cast("int")
-    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(is_offset, sign * (offset_hours * 60 + offset_mins)).otherwise(F.lit(0))
-    offset_ok = ~is_offset | ((offset_mins < 60) & (offset_hours * 60 + offset_mins <= MAX_OFFSET_MINUTES))
-    ok = s.rlike(WAREHOUSE_TIMESTAMP) & (part(0) >= 1) & (part(5) < 60) & offset_ok
-    instant = F.timestamp_micros(F.unix_micros(utc_value) - offset_minutes.cast("long") * 60_000_000)
-    return F.when(ok, instant)
+    with_zone = F.regexp_replace(s, r"(\.[0-9]{1,6})(?:Z| UTC)?$", "$1Z")
+    parsed = F.try_to_timestamp(with_zone, F.lit(PARSE_PATTERN))
+    return F.when(s.rlike(WAREHOUSE_TIMESTAMP) & ~s.startswith("0000"), parsed)
 
 
 def warehouse_timestamp_problem(text: str | Column, value: str | Column) -> Column:

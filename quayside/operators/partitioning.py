@@ -1,0 +1,23 @@
+"""Parallelism for CPU-heavy steps over inputs that arrive in few pieces.
+
+Routing runs several regular expressions per line, so it is CPU-bound.  A
+landing table written as one large Parquet row group scans as one task; on a
+large table the scan already yields far more tasks than there are cores.
+``spread`` rebalances only the first case: when the scan has fewer partitions
+than the session's default parallelism, rows are dealt round-robin over that
+many partitions (a shuffle of the few input rows); otherwise the DataFrame is
+returned unchanged and no shuffle is added.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

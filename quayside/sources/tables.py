@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.operators.partitioning import spread
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -25,7 +27,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -
 
 
 def feed_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_lines", *columns)
+    """Landed lines, spread over the cluster's cores when the table scans as
+    fewer tasks (routing them is CPU-bound)."""
+    return spread(read_table(spark, tables_dir, "feed_lines", *columns))
 
 
 def delivered_files(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -45,4 +49,4 @@ def error_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFram
 
 
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, tables_dir, "documents", *columns)
+    return spread(read_table(spark, tables_dir, "documents", *columns))
