@@ -23,7 +23,7 @@ from quayside.plans.landing import LINE_ARRIVALS_CTE, lines_with_arrival
 from quayside.sinks.table import (append_table, dynamic_partition_overwrite, in_table_order, require_table,
                                    write_batch)
 from quayside.session import new_work_dir
-from quayside.sinks.text import read_windowed_text, write_windowed_text
+from quayside.sinks.text import pane_name, read_windowed_text, write_windowed_text
 from quayside.sources import tables
 
 # Largest number of polls joined by broadcast (a month of 5-minute polls is
@@ -67,9 +67,8 @@ def backfill(spark: SparkSession, tables_dir: str, table_name: str, error_dir: s
     try:
         write_batch(kept.filter(F.col("outcome") == LOADED).select("typed.*"), table_name, stream_id, 0)
         errors = kept.filter(F.col("error_line").isNotNull()).select(
-            F.col("error_line").alias("line"), "arrival",
-            F.lit(stream_id).alias("stream_id"), F.lit(0).cast("long").alias("batch_id"))
-        write_windowed_text(errors, error_dir, "arrival", ("stream_id", "batch_id"), shards=error_shards)
+            F.col("error_line").alias("line"), "arrival", pane_name(F.lit(stream_id), F.lit(0)).alias("pane"))
+        write_windowed_text(errors, error_dir, "arrival", ("pane",), shards=error_shards)
     finally:
         kept.unpersist()
     return LoadResult(table_name, error_dir)
@@ -85,9 +84,8 @@ def reprocess_dead_letters(spark: SparkSession, tables_dir: str, table_name: str
     try:
         write_batch(outcomes.filter(F.col("outcome") == LOADED).select("typed.*"), table_name, stream_id, 0)
         still_failing = outcomes.filter(F.col("outcome").isin(*ERROR_OUTCOMES)).select(
-            "line", F.col("window_start").alias("arrival"),
-            F.lit(stream_id).alias("stream_id"), F.lit(0).cast("long").alias("batch_id"))
-        write_windowed_text(still_failing, error_dir, "arrival", ("stream_id", "batch_id"))
+            "line", F.col("window_start").alias("arrival"), pane_name(F.lit(stream_id), F.lit(0)).alias("pane"))
+        write_windowed_text(still_failing, error_dir, "arrival", ("pane",))
     finally:
         outcomes.unpersist()
     return LoadResult(table_name, error_dir)
@@ -224,8 +222,8 @@ def ingest_feeds(spark: SparkSession, tables_dir: str, error_root: str = "",
                         f"feed-{job.feed_id}", 0)
             errors = mine.filter(F.col("error_line").isNotNull()).select(
                 F.col("error_line").alias("line"), "arrival",
-                F.lit(f"feed-{job.feed_id}").alias("stream_id"), F.lit(0).cast("long").alias("batch_id"))
-            write_windowed_text(errors, job.error_dir, "arrival", ("stream_id", "batch_id"))
+                pane_name(F.lit(f"feed-{job.feed_id}"), F.lit(0)).alias("pane"))
+            write_windowed_text(errors, job.error_dir, "arrival", ("pane",))
         counts = classified.groupBy("feed_id").agg(
             F.count(F.when(F.col("outcome") == LOADED, F.lit(1))).alias("loaded_rows"),
             F.count(F.when(F.col("outcome").isin(*ERROR_OUTCOMES), F.lit(1))).alias("error_lines"),

@@ -159,3 +159,11 @@ def union_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 ERROR_LINES_SQL = "WITH " + ROUTED_LINES_SQL + """
 SELECT file_id, line_no, error_line AS line FROM outcomes WHERE error_line IS NOT NULL
 """
+
+
+def sink_refusals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records the destination refuses, with its reason: the rows a
+    warehouse would return as failed inserts, decided here by the table's
+    column types before the write."""
+    refused = classified_lines(spark, tables_dir).filter(F.col("outcome") == SINK_REJECTED)
+    return refused.select(*KEY, "event_date", "payload", F.col("sink_reason").alias("reason"))
