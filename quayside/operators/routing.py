@@ -49,18 +49,19 @@ def routing_status(line: Column, fields: Column, header_prefix: str = T.HEADER_P
 
 
 def route_lines(df: DataFrame, line: str = "line", header_prefix: str = T.HEADER_PREFIX,
-                width: int = RECORD_WIDTH) -> DataFrame:
+                width: int = RECORD_WIDTH, observe: bool = True) -> DataFrame:
     """Add ``fields`` (ARRAY<STRING>, null for headers) and ``status``.
 
     ``fields`` is computed once in its own projection and ``status`` refers to
     it, so the split is not repeated for each use.  Status counts are
-    observed metrics of the result.
+    observed metrics of the result unless ``observe`` is off (for callers
+    that observe a later stage).
     """
     with_fields = df.withColumn("fields", fields_of(line, header_prefix))
     routed = with_fields.withColumn(
         "status", routing_status(F.col(line), F.col("fields"), header_prefix, width)
     )
-    return observe_counts(routed, "status", ROUTING_STATUSES)
+    return observe_counts(routed, "status", ROUTING_STATUSES) if observe else routed
 
 
 def drop_headers(df: DataFrame, line: str = "line", header_prefix: str = T.HEADER_PREFIX) -> DataFrame:

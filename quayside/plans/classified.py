@@ -100,7 +100,7 @@ def classify(lines: DataFrame, line: str = "line") -> DataFrame:
     lines), typed (the values the table stores), sink_reason, outcome and
     error_line.  Outcome counts are observed metrics of the result.
     """
-    outcomes = outcome_columns(route_lines(lines, line))
+    outcomes = outcome_columns(route_lines(lines, line, observe=False))
     with_errors = outcomes.withColumn("error_line", error_line(F.col("outcome"), F.col(line)))
     return observe_counts(with_errors, "outcome", OUTCOMES)
 
