@@ -155,3 +155,14 @@ def test_lateness_follows_window_end(spark):
         emitted.append(sorted(lines - seen))
         seen |= lines
     assert emitted == [["a", "b"], ["c", "d"], ["f"]]
+
+
+def test_command_line_backfill_from_text_files(spark):
+    from quayside.__main__ import main
+    run = Run(spark)
+    _write(f"{run.landing}/a/a.csv", ["event_date,payload", GOOD, BAD])
+    _write(f"{run.landing}/a/b.csv.gz", [GOOD])
+    main(["backfill", "--table-name", run.table, "--file-path", run.landing + "/*/*.csv*",
+          "--error-dir", run.errors])
+    assert run.rows() == ["SHP1|AT_HUB", "SHP1|AT_HUB"]
+    assert run.error_lines() == [BAD]
