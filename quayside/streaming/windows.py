@@ -9,7 +9,9 @@ one delivery, and each line is emitted in exactly one pane.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.slots import ERROR_WINDOW_SECONDS, slot_start, window_end, window_start
@@ -29,6 +31,25 @@ def assign_windows(df: DataFrame, time_col: str = "arrival", seconds: int = ERRO
         "window_end", window_end(time_col, seconds))
 
 
+@contextmanager
+def current_watermark_lateness(spark: SparkSession):
+    """Judge late rows against the current micro-batch's watermark.
+
+    By default Spark compares rows with the previous micro-batch's watermark
+    (so that several stateful operators can be chained); with one stateful
+    operator, this setting restores the rule "late when the window ended at
+    or before the watermark built from all earlier deliveries".  Start the
+    query inside this block; the stream keeps the setting.
+    """
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def drop_late(stream: DataFrame, row_id: str, time_col: str = "arrival", window: str = ERROR_WINDOW,
               lateness: str = ALLOWED_LATENESS) -> DataFrame:
     """Drop stream rows whose window closed more than ``lateness`` ago.
@@ -36,7 +57,9 @@ def drop_late(stream: DataFrame, row_id: str, time_col: str = "arrival", window:
     State is keyed on (window, ``row_id``) with the raw time projected away,
     so Spark's late-row rule compares the *window end* with the watermark;
     ``row_id`` must be unique per row so that repeated lines both survive.
-    State for a window is dropped once the watermark passes its end.
+    State for a window is dropped once the watermark passes its end.  Start
+    the query under ``current_watermark_lateness`` to compare with the
+    watermark of all earlier micro-batches rather than those before the last.
     """
     watermarked = stream.withWatermark(time_col, lateness)
     others = [c for c in stream.columns if c != time_col]
