@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from quayside.functions.paths import LANDING_PATTERN, is_hidden_name
 from quayside.functions.slots import arrival_time, poll_start
 from quayside.operators import files as file_ops
-from quayside.operators.sink_checks import ERROR_OUTCOMES, LOADED
+from quayside.operators.routing import VALID
+from quayside.operators.sink_checks import ERROR_OUTCOMES, LOADED, SINK_REJECTED
 from quayside.plans.classified import ROUTED_LINES_SQL, classify, classified_lines
 from quayside.plans.dead_letters import reprocessed_outcomes
 from quayside.plans.landing import LINE_ARRIVALS_CTE, lines_with_arrival
@@ -44,6 +45,31 @@ def _lines_with_files(spark: SparkSession, tables_dir: str, files: DataFrame) ->
     return joined.withColumn("arrival", arrival_time("arrival_ts", "discovered_ts"))
 
 
+def load_checked_records(spark: SparkSession, tables_dir: str, table_name: str, error_dir: str,
+                         stream_id: str = "checked") -> DataFrame:
+    """Check every valid record against the table before writing: accepted
+    rows are appended, refused ones are set aside as JSON error lines (by
+    arrival hour).  Returns the check of each valid record: file_id,
+    line_no, event_date, payload (cleaned strings), refused and reason."""
+    require_table(spark, table_name)
+    listing = tables.delivered_files(spark, tables_dir, "file_id", "discovered_ts")
+    lines = tables.feed_lines(spark, tables_dir, "file_id", "line_no", "arrival_ts", "line")
+    with_arrival = lines.join(listing, "file_id", "left").withColumn(
+        "arrival", arrival_time("arrival_ts", "discovered_ts"))
+    checked = classify(with_arrival).filter(F.col("status") == VALID).select(
+        "file_id", "line_no", "event_date", "payload", "typed", "arrival", "error_line",
+        (F.col("outcome") == SINK_REJECTED).alias("refused"), F.col("sink_reason").alias("reason"))
+    kept = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_batch(kept.filter(~F.col("refused")).select("typed.*"), table_name, stream_id, 0)
+        set_aside = kept.filter(F.col("refused")).select(
+            F.col("error_line").alias("line"), "arrival", pane_name(F.lit(stream_id), F.lit(0)).alias("pane"))
+        write_windowed_text(set_aside, error_dir, "arrival", ("pane",))
+    finally:
+        kept.unpersist()
+    return checked.select("file_id", "line_no", "event_date", "payload", "refused", "reason")
+
+
 @dataclass
 class LoadResult:
     """Where a job wrote: its table and error folder."""

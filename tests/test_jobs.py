@@ -86,3 +86,16 @@ def test_union_errors_keeps_duplicates(spark):
     b = spark.createDataFrame([(2, "x")], "n INT, line STRING")
     assert sorted((r.line, r.n) for r in union_errors(a, b).collect()) == [("x", 1), ("x", 1), ("x", 2)]
     assert F is not None
+
+
+def test_checked_records_load_and_set_aside(spark):
+    root = _landing(spark)
+    table, errors = _table(spark), new_work_dir(spark, "errors")
+    checked = {(r.file_id, r.line_no): (r.refused, r.reason is None)
+               for r in jobs.load_checked_records(spark, root, table, errors).collect()}
+    assert checked == {(10, 2): (False, True), (11, 1): (False, True), (12, 1): (False, True),
+                       (12, 2): (True, False), (13, 1): (False, True)}
+    spark.catalog.refreshTable(table)
+    assert sorted(r.payload for r in spark.table(table).collect()) == ["hidden", "new", "old", "w"]
+    assert [r.line for r in read_windowed_text(spark, errors).collect()] == [
+        '{"event_date":"2025-13-01 09:00:00.1","payload":"refused"}']

@@ -35,6 +35,7 @@ CASES = {
     "watch_lines": (landing.watch_lines, landing.FILES_PER_POLL_SQL),
     "poll_cycle_summary": (landing.poll_cycle_summary, landing.POLL_SUMMARY_SQL),
     "parse_refused_json": (dead_letters.parse_refused_json, dead_letters.REFUSED_RECORDS_SQL),
+    "classify_error_lines": (dead_letters.classify_error_lines, dead_letters.CLASSIFIED_ERROR_LINES_SQL),
     "error_window_summary": (dead_letters.error_window_summary, dead_letters.ERROR_WINDOW_SUMMARY_SQL),
     "clean_document_text": (documents.clean_document_text, documents.CLEANED_DOCUMENTS_SQL),
     "split_document_text": (documents.split_document_text, documents.DOCUMENT_FIELDS_SQL),
