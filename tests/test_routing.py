@@ -93,10 +93,10 @@ def test_split_joins_back_and_cleaning_is_idempotent(spark, lines):
     for r in out:
         assert r.joined == r.c
         assert r.twice == r.c
-        assert r.n == _reference_split_count(r.c)
+        assert r.n == _brute_force_field_count(r.c)
 
 
-def _reference_split_count(s: str) -> int:
+def _brute_force_field_count(s: str) -> int:
     """Brute-force field count: every quote toggles, commas outside quotes split."""
     n, quoted = 1, False
     for ch in s:
