@@ -96,3 +96,15 @@ def test_classify_error_lines(spark, sf001):
         assert (r.status is None) == (r.kind == "refused_json")
         if r.kind == "raw":
             assert r.status in ("header", "field_count", "bad_timestamp", "valid")
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_every_line_has_one_outcome(spark, sf):
+    from quayside.sources import tables
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    totals = {r.status: r.lines for r in reports.status_totals(spark, tables_dir).collect()}
+    assert sum(totals.values()) == tables.feed_lines(spark, tables_dir).count()
+    errors = line_checks.union_errors(spark, tables_dir).count()
+    assert errors == totals["field_count"] + totals["bad_timestamp"] + totals["sink_rejected"]
+    per_file = reports.validation_report(spark, tables_dir).collect()
+    assert all(r.lines == r.header + r.field_count + r.bad_timestamp + r.sink_rejected + r.loaded for r in per_file)
