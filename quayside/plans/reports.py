@@ -89,3 +89,26 @@ def line_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.select("rows", *[F.get("q", i).cast("int").alias(n) for i, n in enumerate(("p50", "p90", "p99"))],
                         F.col("max_len").cast("int").alias("max_len"))
 
+
+
+def relay_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file, how many landed rows are resends of a line already landed
+    (same file and line number): rows, distinct lines and repeated rows, to
+    size the relay's resend rate and check deduplication downstream.
+
+    Two map-side-combined aggregations: per (file, line) and then per file.
+    """
+    lines = tables.feed_lines(spark, tables_dir, "file_id", "line_no")
+    per_line = lines.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("copies"))
+    return per_line.groupBy("file_id").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_lines"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"),
+    )
+
+
+RELAY_REPEATS_SQL = """
+SELECT file_id, count(*) AS rows, count(DISTINCT line_no) AS distinct_lines,
+       count(*) - count(DISTINCT line_no) AS repeated_rows
+FROM feed_lines GROUP BY file_id
+"""
