@@ -24,7 +24,7 @@ from quayside.plans.landing import LINE_ARRIVALS_CTE, lines_with_arrival
 from quayside.sinks.table import (append_table, dynamic_partition_overwrite, in_table_order, require_table,
                                    write_batch)
 from quayside.session import new_work_dir
-from quayside.sinks.text import pane_name, read_windowed_text, write_windowed_text
+from quayside.sinks.text import pane_name, read_windowed_text, write_windowed_text, writer_tasks
 from quayside.sources import tables
 
 # Largest number of polls joined by broadcast (a month of 5-minute polls is
@@ -64,7 +64,8 @@ def load_checked_records(spark: SparkSession, tables_dir: str, table_name: str,
         write_batch(kept.filter(~F.col("refused")).select("typed.*"), table_name, stream_id, 0)
         set_aside = kept.filter(F.col("refused")).select(
             F.col("error_line").alias("line"), "arrival", pane_name(F.lit(stream_id), F.lit(0)).alias("pane"))
-        write_windowed_text(set_aside, error_dir, "arrival", ("pane",))
+        write_windowed_text(set_aside, error_dir, "arrival", ("pane",),
+                            tasks=writer_tasks(set_aside, "arrival", ("pane",)))
     finally:
         kept.unpersist()
     return checked.select("file_id", "line_no", "event_date", "payload", "refused", "reason")
@@ -94,7 +95,8 @@ def backfill(spark: SparkSession, tables_dir: str, table_name: str, error_dir: s
         write_batch(kept.filter(F.col("outcome") == LOADED).select("typed.*"), table_name, stream_id, 0)
         errors = kept.filter(F.col("error_line").isNotNull()).select(
             F.col("error_line").alias("line"), "arrival", pane_name(F.lit(stream_id), F.lit(0)).alias("pane"))
-        write_windowed_text(errors, error_dir, "arrival", ("pane",), shards=error_shards)
+        write_windowed_text(errors, error_dir, "arrival", ("pane",), shards=error_shards,
+                            tasks=writer_tasks(errors, "arrival", ("pane",), error_shards))
     finally:
         kept.unpersist()
     return LoadResult(table_name, error_dir)
@@ -111,7 +113,8 @@ def reprocess_dead_letters(spark: SparkSession, tables_dir: str, table_name: str
         write_batch(outcomes.filter(F.col("outcome") == LOADED).select("typed.*"), table_name, stream_id, 0)
         still_failing = outcomes.filter(F.col("outcome").isin(*ERROR_OUTCOMES)).select(
             "line", F.col("window_start").alias("arrival"), pane_name(F.lit(stream_id), F.lit(0)).alias("pane"))
-        write_windowed_text(still_failing, error_dir, "arrival", ("pane",))
+        write_windowed_text(still_failing, error_dir, "arrival", ("pane",),
+                            tasks=writer_tasks(still_failing, "arrival", ("pane",)))
     finally:
         outcomes.unpersist()
     return LoadResult(table_name, error_dir)
@@ -166,7 +169,9 @@ def write_error_files(spark: SparkSession, tables_dir: str, error_dir: str | Non
     error_dir = error_dir or new_work_dir(spark, "error-files")
     errors = lines_with_arrival(spark, tables_dir).filter(F.col("error_line").isNotNull()).select(
         F.col("error_line").alias("line"), "arrival", "file_id", "line_no")
-    write_windowed_text(errors, error_dir, "arrival", shards=error_shards, spread_cols=("file_id", "line_no"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_windowed_text(errors, error_dir, "arrival", shards=error_shards, spread_cols=("file_id", "line_no"),
+                        tasks=tasks)
     return read_windowed_text(spark, error_dir).select("window_start", "line")
 
 
@@ -249,7 +254,8 @@ def ingest_feeds(spark: SparkSession, tables_dir: str, error_root: str = "",
             errors = mine.filter(F.col("error_line").isNotNull()).select(
                 F.col("error_line").alias("line"), "arrival",
                 pane_name(F.lit(f"feed-{job.feed_id}"), F.lit(0)).alias("pane"))
-            write_windowed_text(errors, job.error_dir, "arrival", ("pane",))
+            write_windowed_text(errors, job.error_dir, "arrival", ("pane",),
+                                tasks=writer_tasks(errors, "arrival", ("pane",)))
         counts = classified.groupBy("feed_id").agg(
             F.count(F.when(F.col("outcome") == LOADED, F.lit(1))).alias("loaded_rows"),
             F.count(F.when(F.col("outcome").isin(*ERROR_OUTCOMES), F.lit(1))).alias("error_lines"),
