@@ -30,10 +30,14 @@ class MissingTableError(RuntimeError):
 
 
 def require_table(spark: SparkSession, table_name: str) -> list[str]:
-    """Column names of an existing table, in order; raise when it is missing."""
+    """Column names of an existing table, in order; raise when it is missing.
+
+    Read from the catalog, without resolving the table's files, so the
+    session caches no listing that later writes would leave stale.
+    """
     if not spark.catalog.tableExists(table_name):
         raise MissingTableError(f"destination table {table_name} does not exist")
-    return spark.table(table_name).columns
+    return [c.name for c in spark.catalog.listColumns(table_name)]
 
 
 def in_table_order(df: DataFrame, columns: list[str]) -> DataFrame:
