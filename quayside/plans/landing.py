@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.paths import LANDING_PATTERN
-from quayside.functions.slots import arrival_time, poll_start, window_end, window_start
+from quayside.functions.slots import arrival_time, poll_start, slot_start, window_end, window_start
 from quayside.operators import files as file_ops
 from quayside.operators.routing import HEADER
-from quayside.operators.sink_checks import ERROR_OUTCOMES, LOADED
+from quayside.operators.sink_checks import ERROR_OUTCOMES, LOADED, SINK_REJECTED
 from quayside.plans.classified import ROUTED_LINES_SQL, classified_lines
 from quayside.sources import tables
 
@@ -279,3 +279,35 @@ SELECT r.poll_start, count(*) AS files, coalesce(sum(p.lines), 0) AS lines,
        coalesce(sum(p.loaded), 0) AS loaded, coalesce(sum(p.errors), 0) AS errors
 FROM read_files r LEFT JOIN per_file p USING (file_id) GROUP BY 1
 """
+
+
+DAY_SECONDS = 86_400
+
+
+def feed_health_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and UTC day of arrival: lines, non-header lines, failed lines,
+    refused records and the failure share, to spot a carrier whose feed
+    degrades.  One aggregation keyed by (feed, day), combined map-side."""
+    lines = lines_with_arrival(spark, tables_dir).withColumn(
+        "day_start", slot_start("arrival", DAY_SECONDS))
+    counts = lines.groupBy("feed_id", "day_start").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("outcome") != HEADER, F.lit(1))).alias("non_header"),
+        F.count(F.when(F.col("outcome").isin(*ERROR_OUTCOMES), F.lit(1))).alias("errors"),
+        F.count(F.when(F.col("outcome") == SINK_REJECTED, F.lit(1))).alias("refused"),
+    )
+    rate = F.when(F.col("non_header") > 0, F.col("errors") / F.col("non_header"))
+    return counts.withColumn("error_rate", rate)
+
+
+FEED_HEALTH_SQL = "WITH " + LINE_ARRIVALS_CTE + """
+SELECT feed_id, make_timestamp(epoch_us(arrival) // 86400000000 * 86400000000) AS day_start,
+  count(*) AS lines,
+  count(*) FILTER (WHERE outcome <> 'header') AS non_header,
+  count(*) FILTER (WHERE outcome IN ('field_count', 'bad_timestamp', 'sink_rejected')) AS errors,
+  count(*) FILTER (WHERE outcome = 'sink_rejected') AS refused,
+  CASE WHEN count(*) FILTER (WHERE outcome <> 'header') > 0 THEN
+    count(*) FILTER (WHERE outcome IN ('field_count', 'bad_timestamp', 'sink_rejected'))
+    / count(*) FILTER (WHERE outcome <> 'header') END AS error_rate
+FROM arrivals GROUP BY 1, 2
+"""

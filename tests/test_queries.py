@@ -24,6 +24,7 @@ CASES = {
     "validation_report": (reports.validation_report, reports.OUTCOMES_PER_FILE_SQL),
     "field_count_histogram": (reports.field_count_histogram, reports.FIELD_COUNT_HISTOGRAM_SQL),
     "relay_repeats": (reports.relay_repeats, reports.RELAY_REPEATS_SQL),
+    "feed_health_by_day": (landing.feed_health_by_day, landing.FEED_HEALTH_SQL),
     "skipped_files": (landing.skipped_files, landing.SKIPPED_FILES_SQL),
     "match_files_to_feeds": (landing.match_files_to_feeds, landing.FEED_OF_FILE_SQL),
     "scan_lines": (landing.scan_lines, landing.CURRENT_FILE_LINES_SQL),
