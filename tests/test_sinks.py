@@ -106,3 +106,10 @@ def test_shards_spread_a_pane(spark):
     files = _pane_files(out)
     assert len(files) == 1 and 1 < len(next(iter(files.values()))) <= 4
     assert read_windowed_text(spark, out).count() == 200
+
+
+def test_no_error_lines_reads_back_empty(spark):
+    out = new_work_dir(spark, "errors")
+    empty = spark.createDataFrame([], "line STRING, arrival TIMESTAMP")
+    write_windowed_text(empty, out, "arrival")
+    assert read_windowed_text(spark, out).count() == 0
