@@ -1,0 +1,20 @@
+"""Spreading inputs that scan as fewer tasks than the session has cores."""
+
+from quayside.operators.partitioning import spread
+
+
+def test_spreads_a_single_partition(spark):
+    df = spark.range(100).coalesce(1)
+    out = spread(df)
+    assert out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in out.collect()) == list(range(100))
+
+
+def test_leaves_a_wide_input_alone(spark):
+    df = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert spread(df) is df
+
+
+def test_streams_are_left_alone(spark, tmp_path):
+    stream = spark.readStream.schema("line STRING").text(str(tmp_path))
+    assert spread(stream) is stream
