@@ -1,4 +1,5 @@
-"""Batch jobs that write: loads, backfills, replays and dead-letter reruns.
+"""Batch jobs that write: loads, backfills, replays, dead-letter reruns,
+checked loads, per-feed jobs and the error files of landed lines.
 
 Each job classifies its input once, persists the classified rows, and
 writes the destination table and the error files from them, so the split
