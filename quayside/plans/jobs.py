@@ -25,7 +25,7 @@ from quayside.plans.landing import LINE_ARRIVALS_CTE, lines_with_arrival
 from quayside.sinks.table import (append_table, dynamic_partition_overwrite, in_table_order, require_table,
                                    write_batch)
 from quayside.session import new_work_dir
-from quayside.sinks.text import pane_name, read_windowed_text, write_windowed_text, writer_tasks
+from quayside.sinks.text import pane_name, plan_files, read_windowed_text, write_windowed_text
 from quayside.sources import tables
 
 # Largest number of polls joined by broadcast (a month of 5-minute polls is
@@ -66,7 +66,7 @@ def load_checked_records(spark: SparkSession, tables_dir: str, table_name: str,
         set_aside = kept.filter(F.col("refused")).select(
             F.col("error_line").alias("line"), "arrival", pane_name(F.lit(stream_id), F.lit(0)).alias("pane"))
         write_windowed_text(set_aside, error_dir, "arrival", ("pane",),
-                            tasks=writer_tasks(set_aside, "arrival", ("pane",)))
+                            plan=plan_files(set_aside, "arrival", ("pane",)))
     finally:
         kept.unpersist()
     return checked.select("file_id", "line_no", "event_date", "payload", "refused", "reason")
@@ -97,7 +97,7 @@ def backfill(spark: SparkSession, tables_dir: str, table_name: str, error_dir: s
         errors = kept.filter(F.col("error_line").isNotNull()).select(
             F.col("error_line").alias("line"), "arrival", pane_name(F.lit(stream_id), F.lit(0)).alias("pane"))
         write_windowed_text(errors, error_dir, "arrival", ("pane",), shards=error_shards,
-                            tasks=writer_tasks(errors, "arrival", ("pane",), error_shards))
+                            plan=plan_files(errors, "arrival", ("pane",), error_shards))
     finally:
         kept.unpersist()
     return LoadResult(table_name, error_dir)
@@ -115,7 +115,7 @@ def reprocess_dead_letters(spark: SparkSession, tables_dir: str, table_name: str
         still_failing = outcomes.filter(F.col("outcome").isin(*ERROR_OUTCOMES)).select(
             "line", F.col("window_start").alias("arrival"), pane_name(F.lit(stream_id), F.lit(0)).alias("pane"))
         write_windowed_text(still_failing, error_dir, "arrival", ("pane",),
-                            tasks=writer_tasks(still_failing, "arrival", ("pane",)))
+                            plan=plan_files(still_failing, "arrival", ("pane",)))
     finally:
         outcomes.unpersist()
     return LoadResult(table_name, error_dir)
@@ -256,7 +256,7 @@ def ingest_feeds(spark: SparkSession, tables_dir: str, error_root: str = "",
                 F.col("error_line").alias("line"), "arrival",
                 pane_name(F.lit(f"feed-{job.feed_id}"), F.lit(0)).alias("pane"))
             write_windowed_text(errors, job.error_dir, "arrival", ("pane",),
-                                tasks=writer_tasks(errors, "arrival", ("pane",)))
+                                plan=plan_files(errors, "arrival", ("pane",)))
         counts = classified.groupBy("feed_id").agg(
             F.count(F.when(F.col("outcome") == LOADED, F.lit(1))).alias("loaded_rows"),
             F.count(F.when(F.col("outcome").isin(*ERROR_OUTCOMES), F.lit(1))).alias("error_lines"),

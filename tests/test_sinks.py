@@ -113,3 +113,19 @@ def test_no_error_lines_reads_back_empty(spark):
     empty = spark.createDataFrame([], "line STRING, arrival TIMESTAMP")
     write_windowed_text(empty, out, "arrival")
     assert read_windowed_text(spark, out).count() == 0
+
+
+def test_a_hot_pane_is_split_and_others_stay_whole(spark):
+    from quayside.sinks.text import plan_files
+    out = new_work_dir(spark, "errors")
+    hot = spark.range(250).select(F.concat(F.lit("h"), F.col("id").cast("string")).alias("line"),
+                                  F.lit(datetime.datetime(2025, 3, 1, 10, 5)).alias("arrival"))
+    cold = spark.range(30).select(F.concat(F.lit("c"), F.col("id").cast("string")).alias("line"),
+                                  F.lit(datetime.datetime(2025, 3, 1, 11, 5)).alias("arrival"))
+    df = hot.unionByName(cold).persist()
+    plan = plan_files(df, "arrival", max_lines_per_file=100)
+    assert [h[-1] for h in plan.hot_panes] == [3]
+    write_windowed_text(df, out, "arrival", plan=plan)
+    files = _pane_files(out)
+    assert 1 < len(files["window=2025-03-01T10Z"]) <= 3 and len(files["window=2025-03-01T11Z"]) == 1
+    assert read_windowed_text(spark, out).count() == 280
