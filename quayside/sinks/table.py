@@ -15,7 +15,7 @@ from collections.abc import Callable
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,3 +117,31 @@ def with_retries(action: Callable[[], T], attempts: int = 3, backoff_seconds: fl
                 raise
             sleep(backoff_seconds * 2 ** (attempt - 1))
     raise AssertionError("unreachable")
+
+
+def batch_recorded(spark: SparkSession, ledger_dir: str, batch_id: int) -> bool:
+    """True when ``record_batch`` marked ``batch_id`` in the ledger."""
+    try:
+        spark.read.parquet(f"{ledger_dir}/batch_id={batch_id}").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def record_batch(spark: SparkSession, ledger_dir: str, batch_id: int) -> None:
+    """Mark ``batch_id`` as appended, after its append has committed."""
+    marker = spark.createDataFrame([(batch_id,)], "appended BIGINT")
+    marker.write.mode("overwrite").parquet(f"{ledger_dir}/batch_id={batch_id}")
+
+
+def append_batch_once(df: DataFrame, table_name: str, ledger_dir: str, batch_id: int) -> None:
+    """Append a micro-batch to a table without batch partitions, skipping a
+    batch the ledger already records, so a batch replayed after a failure
+    later in its processing (the error write) is not appended twice.  Only
+    a failure between the append's commit and the mark can still repeat it;
+    a table partitioned by ``(stream_id, batch_id)`` closes that gap."""
+    spark = df.sparkSession
+    if batch_recorded(spark, ledger_dir, batch_id):
+        return
+    append_table(df, table_name)
+    record_batch(spark, ledger_dir, batch_id)

@@ -166,3 +166,17 @@ def test_command_line_backfill_from_text_files(spark):
           "--error-dir", run.errors])
     assert run.rows() == ["SHP1|AT_HUB", "SHP1|AT_HUB"]
     assert run.error_lines() == [BAD]
+
+
+def test_restart_on_plain_table_appends_each_batch_once(spark):
+    run = Run(spark)
+    _write(f"{run.landing}/a/a.csv", [GOOD, BAD, GOOD])
+
+    def crash(batch_id):
+        raise RuntimeError("stopped between the two writes")
+
+    with pytest.raises(StreamingQueryException):
+        run.deliver(after_table_write=crash)
+    run.deliver()
+    assert run.rows() == ["SHP1|AT_HUB", "SHP1|AT_HUB"]
+    assert run.error_lines() == [BAD]
