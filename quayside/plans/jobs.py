@@ -24,7 +24,7 @@ from quayside.plans.dead_letters import reprocessed_outcomes
 from quayside.plans.landing import LINE_ARRIVALS_CTE, lines_with_arrival
 from quayside.sinks.table import (append_table, dynamic_partition_overwrite, in_table_order, require_table,
                                    write_batch)
-from quayside.session import new_work_dir
+from quayside.session import checkpoint_root, new_work_dir
 from quayside.sinks.text import pane_name, plan_files, read_windowed_text, write_windowed_text
 from quayside.sources import tables
 
@@ -67,9 +67,14 @@ def load_checked_records(spark: SparkSession, tables_dir: str, table_name: str,
             F.col("error_line").alias("line"), "arrival", pane_name(F.lit(stream_id), F.lit(0)).alias("pane"))
         write_windowed_text(set_aside, error_dir, "arrival", ("pane",),
                             plan=plan_files(set_aside, "arrival", ("pane",)))
+        # The check is saved to the session's checkpoint folder from the
+        # persisted rows, so the caller reads what was written instead of
+        # routing every line again.
+        checkpoint_root(spark)
+        report = kept.select("file_id", "line_no", "event_date", "payload", "refused", "reason").checkpoint()
     finally:
         kept.unpersist()
-    return checked.select("file_id", "line_no", "event_date", "payload", "refused", "reason")
+    return report
 
 
 @dataclass
