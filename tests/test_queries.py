@@ -110,3 +110,10 @@ def test_every_line_has_one_outcome(spark, sf):
     assert errors == totals["field_count"] + totals["bad_timestamp"] + totals["sink_rejected"]
     per_file = reports.validation_report(spark, tables_dir).collect()
     assert all(r.lines == r.header + r.field_count + r.bad_timestamp + r.sink_rejected + r.loaded for r in per_file)
+
+
+def test_reports_read_only_the_columns_they_use(spark, sf001):
+    plan = reports.status_totals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<line:string>" in plan
+    plan = reports.field_count_histogram(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<line:string>" in plan and "PushedFilters" in plan
