@@ -27,7 +27,7 @@ def chunks(text: Column) -> Column:
 
 def clashing_identifiers(normalised: DataFrame) -> DataFrame:
     """Identifiers that stand for two different chunks of ``normalised(text)``."""
-    store = (normalised.select(F.explode(chunks(F.col("text"))).alias("chunk"))
+    store = (normalised.select(F.explode_outer(chunks(F.col("text"))).alias("chunk"))  # outer: cuts each text once only
              .select(F.xxhash64("chunk").alias("chunk_id"), "chunk").distinct())
     return store.groupBy("chunk_id").count().where("count > 1").select("chunk_id")
 
