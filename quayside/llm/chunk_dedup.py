@@ -54,11 +54,15 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     unsure = (lists.select("recipe", F.explode("recipe").alias("chunk_id"))
               .join(clashing_identifiers(texts), "chunk_id", "left_semi")
               .select("recipe", F.lit(True).alias("unsure")).distinct())
-    lists = (lists.join(unsure, "recipe", "left")
-             .withColumn("apart", F.when(F.col("unsure"), F.col("text_sha256")).otherwise("")))
     rank = F.struct(-F.col("n_chars"), F.isnull("doc_id"), "doc_id", "row")
-    groups = lists.groupBy("recipe", "apart").agg(F.min(rank).alias("first"), F.count("*").alias("group_size"))
-    return (lists.join(groups, ["recipe", "apart"])
+    # Copies are combined before anything is joined by list, so a hot list stays one row.
+    combined = lists.groupBy("recipe", "text_sha256").agg(F.min(rank).alias("first"), F.count("*").alias("group_size"))
+    groups = (combined.join(unsure, "recipe", "left")
+              .groupBy("recipe", F.when(F.col("unsure"), F.col("text_sha256")).alias("apart"))
+              .agg(F.min("first").alias("first"), F.sum("group_size").alias("group_size"))
+              .withColumnRenamed("recipe", "group_recipe"))
+    same = F.isnull("apart") | (F.col("apart") == F.col("text_sha256"))
+    return (lists.join(groups, (F.col("recipe") == F.col("group_recipe")) & same)
             .select("doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
                     (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256", "key"))
 

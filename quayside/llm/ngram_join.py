@@ -87,7 +87,7 @@ def compare_block(n: int, threshold: float):
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", n: int = 5,
-                    threshold: float = 0.8, recall: float = 0.9995) -> DataFrame:
+                    threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
     """One row per input row: ``doc_id, class_id, n_links, kept, key``.
 
     Two rows are linked when the Jaccard similarity of their sets of ``n``-word

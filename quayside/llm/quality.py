@@ -70,7 +70,7 @@ def log_weights(docs: DataFrame, labels: DataFrame, id_column: str, text_column:
     ratios = np.log(good / good.sum()) - np.log(anywhere / anywhere.sum())
     table = F.split(F.lit(",".join(map(repr, ratios.tolist()))), ",").cast("array<double>")
     scored = saved(with_grams(texts, buckets).select(
-        "doc_id", "key", F.aggregate("grams", F.lit(0.0), lambda total, gram: total + F.get(table, gram)).alias("log_weight")))
+        "doc_id", "key", F.lit(0).alias("node"), F.aggregate("grams", F.lit(0.0), lambda total, gram: total + F.get(table, gram)).alias("log_weight")))
     seen = scored.join(F.broadcast(labelled.where("not fits")), "doc_id").select("quality", "log_weight").toPandas()
     good, bad = (seen["log_weight"][seen["quality"] == quality].to_numpy() for quality in (1, 0))
     return scored, best_cut(good, bad) if len(good) and len(bad) else float("-inf")
@@ -91,8 +91,8 @@ def resample_good(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     scored, cut = log_weights(docs, labels, id_column, text_column, buckets, most_labels)
     uniform = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     drawn = scored.withColumn("place", ((F.col("log_weight") - F.log(-F.log(uniform))) / STEP).cast("long"))
-    ranked = drawn.select(F.lit(0).alias("node"), "place", F.lit(1).alias("weight"))
-    left = scored.agg(F.lit(0).alias("node"), F.count_if(F.col("log_weight") < cut).cast("double").alias("goal"))
+    ranked = drawn.select("node", "place", F.lit(1).alias("weight"))
+    left = scored.groupBy("node").agg(F.count_if(F.col("log_weight") < cut).cast("double").alias("goal"))
     cuts = weighted_cuts(ranked, left).first()
     return drawn.where(F.col("place") >= (cuts["cut"] if cuts else 0)).select("doc_id", "log_weight", "key")
 
