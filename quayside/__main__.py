@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quayside.operators.sink_checks import LOADED
 from quayside.plans.classified import classify
 from quayside.session import build_session
+from quayside.plans.jobs import run_name
 from quayside.sinks.table import append_table, require_table
 from quayside.sinks.text import pane_name, write_windowed_text
 from quayside.sources.streams import scan_text_files, watch_text_files
@@ -33,6 +34,7 @@ def _args(argv=None) -> argparse.Namespace:
     parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
     parser.add_argument("--poll", default=POLL_TRIGGER, help="interval between listings")
     parser.add_argument("--error-shards", type=int, default=1, help="files per error pane")
+    parser.add_argument("--run-id", help="names the error files of a backfill; a retry passes it again")
     return parser.parse_args(argv)
 
 
@@ -54,7 +56,7 @@ def main(argv=None) -> None:
         try:
             append_table(classified.filter(F.col("outcome") == LOADED).select("typed.*"), args.table_name)
             errors = classified.filter(F.col("error_line").isNotNull()).select(
-                F.col("error_line").alias("line"), "arrival", pane_name(F.lit("backfill"), F.lit(0)).alias("pane"))
+                F.col("error_line").alias("line"), "arrival", pane_name(F.lit(run_name("backfill", args.run_id)), F.lit(0)).alias("pane"))
             write_windowed_text(errors, args.error_dir, "arrival", ("pane",), shards=args.error_shards)
         finally:
             classified.unpersist()

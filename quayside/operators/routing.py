@@ -87,7 +87,7 @@ def failure_reason(status: Column, fields: Column, line: Column) -> Column:
     """Readable reason for a failed line (null for headers and valid lines)."""
     return (
         F.when(status == FIELD_COUNT, F.concat(
-            F.lit("CSV length doesn't match with the schema: expected %d fields, found " % RECORD_WIDTH),
+            F.lit("A record has %d fields; this line splits into " % RECORD_WIDTH),
             F.size(fields).cast("string"), F.lit(": "), line))
         .when(status == BAD_TIMESTAMP, F.concat(
             F.lit('Unparseable date: "'), F.get(fields, 0),

@@ -8,6 +8,7 @@ and checks run once per line however many outputs there are.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -33,6 +34,12 @@ from quayside.sources import tables
 MAX_BROADCAST_POLLS = 200_000
 
 
+def run_name(job: str, run_id: str | None) -> str:
+    """Names what one run writes.  A retry that passes the run's id again replaces
+    it; without an id every run is new and leaves earlier ones alone."""
+    return f"{job}-{run_id or uuid.uuid4().hex}"
+
+
 def append_accepted_lines(spark: SparkSession, tables_dir: str, table_name: str) -> None:
     """Append the accepted records of every landed line to an existing table."""
     require_table(spark, table_name)
@@ -47,11 +54,12 @@ def _lines_with_files(spark: SparkSession, tables_dir: str, files: DataFrame) ->
 
 
 def load_checked_records(spark: SparkSession, tables_dir: str, table_name: str, error_dir: str,
-                         stream_id: str = "checked") -> DataFrame:
+                         run_id: str | None = None) -> DataFrame:
     """Check every valid record against the table before writing: accepted
     rows are appended, refused ones are set aside as JSON error lines (by
     arrival hour).  Returns the check of each valid record: file_id,
     line_no, event_date, payload (cleaned strings), refused and reason."""
+    stream_id = run_name("checked", run_id)
     require_table(spark, table_name)
     listing = tables.delivered_files(spark, tables_dir, "file_id", "discovered_ts")
     lines = tables.feed_lines(spark, tables_dir, "file_id", "line_no", "arrival_ts", "line")
@@ -85,13 +93,14 @@ class LoadResult:
 
 
 def backfill(spark: SparkSession, tables_dir: str, table_name: str, error_dir: str,
-             pattern: str = LANDING_PATTERN, stream_id: str = "backfill", error_shards: int = 1) -> LoadResult:
+             pattern: str = LANDING_PATTERN, run_id: str | None = None, error_shards: int = 1) -> LoadResult:
     """Load every file already landed, in one batch run.
 
     Reads the current content of each visible path matching ``pattern``,
     appends accepted rows once and writes failed lines and refused rows to
     error files by arrival hour.
     """
+    stream_id = run_name("backfill", run_id)
     require_table(spark, table_name)
     listing = tables.delivered_files(spark, tables_dir, "file_id", "file_path", "discovered_ts")
     current = file_ops.current_files(listing, pattern)
@@ -109,9 +118,10 @@ def backfill(spark: SparkSession, tables_dir: str, table_name: str, error_dir: s
 
 
 def reprocess_dead_letters(spark: SparkSession, tables_dir: str, table_name: str, error_dir: str,
-                           stream_id: str = "reprocess") -> LoadResult:
+                           run_id: str | None = None) -> LoadResult:
     """Re-run old dead-letter lines: load what the table now takes, write the
     rest to new error files (by their old window); old files are only read."""
+    stream_id = run_name("reprocess", run_id)
     require_table(spark, table_name)
     old = tables.error_lines(spark, tables_dir, "window_start", "line")
     outcomes = reprocessed_outcomes(old).persist(StorageLevel.MEMORY_AND_DISK)
@@ -231,7 +241,7 @@ def feed_jobs(spark: SparkSession, tables_dir: str, error_root: str = "",
 
 
 def ingest_feeds(spark: SparkSession, tables_dir: str, error_root: str = "",
-                 table_names: dict[str, str] | None = None) -> DataFrame:
+                 table_names: dict[str, str] | None = None, run_id: str | None = None) -> DataFrame:
     """Run every feed's ingest as a batch and report, per feed, the rows
     loaded and the error lines written (zero for a feed with no files).
 
@@ -239,6 +249,7 @@ def ingest_feeds(spark: SparkSession, tables_dir: str, error_root: str = "",
     discovered earlier.  All feeds' lines are classified in one pass and
     persisted; each job then writes its own table and error folder.
     """
+    run_id = run_id or uuid.uuid4().hex
     jobs = feed_jobs(spark, tables_dir, error_root, table_names)
     for job in jobs:
         require_table(spark, job.table_name)
@@ -256,10 +267,10 @@ def ingest_feeds(spark: SparkSession, tables_dir: str, error_root: str = "",
         for job in jobs:
             mine = classified.filter(F.col("feed_id") == job.feed_id)
             write_batch(mine.filter(F.col("outcome") == LOADED).select("typed.*"), job.table_name,
-                        f"feed-{job.feed_id}", 0)
+                        run_name(f"feed-{job.feed_id}", run_id), 0)
             errors = mine.filter(F.col("error_line").isNotNull()).select(
                 F.col("error_line").alias("line"), "arrival",
-                pane_name(F.lit(f"feed-{job.feed_id}"), F.lit(0)).alias("pane"))
+                pane_name(F.lit(run_name(f"feed-{job.feed_id}", run_id)), F.lit(0)).alias("pane"))
             write_windowed_text(errors, job.error_dir, "arrival", ("pane",),
                                 plan=plan_files(errors, "arrival", ("pane",)))
         counts = classified.groupBy("feed_id").agg(

@@ -49,6 +49,19 @@ def _table(spark, name="dest"):
     return f"{db}.{name}"
 
 
+def test_runs_keep_each_others_rows_and_a_retry_leaves_one_copy(spark):
+    root, errors = _landing(spark), new_work_dir(spark, "errors")
+    plain = _table(spark)
+    table = f"{plain}_batches"
+    spark.sql(f"CREATE TABLE {table} (event_date TIMESTAMP, payload STRING, stream_id STRING, batch_id BIGINT) "
+              "USING parquet PARTITIONED BY (stream_id, batch_id)")
+    for feed, run_id in (("east", "a"), ("west", None), ("east", "a")):
+        jobs.backfill(spark, root, table, errors, f"/landing/{feed}/*/*/*/*.csv*", run_id)
+    spark.catalog.refreshTable(table)
+    assert sorted(r.payload for r in spark.table(table).collect()) == ["new", "w"]
+    assert read_windowed_text(spark, errors).count() == 3
+
+
 def test_backfill_reads_current_content(spark):
     root = _landing(spark)
     table, errors = _table(spark), new_work_dir(spark, "errors")
