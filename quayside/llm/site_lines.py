@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.tables import saved
+
+#: Sites with more than this part of all pages are dealt over several tasks.
+LARGE = 1024
 #: Elements whose content is no text, and elements that end a line.
 HIDDEN = r"(?is)<!--.*?-->|<(script|style|noscript|template)\b[^>]*>.*?</\1\s*>"
 BREAKS = r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
@@ -21,14 +25,24 @@ def html_text(html: Column) -> Column:
     return text
 
 
-def site_repeats(lines: DataFrame, ratio: float, least_pages: int) -> DataFrame:
-    """``host, repeats``: the lines that stand on more than ``ratio`` of a host's pages,
-    for ``lines(host, lines)`` with distinct lines.  An array holds fewer lines
-    than the host's mean page divided by ``ratio``."""
-    pages = lines.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
-    uses = lines.select("host", F.explode_outer("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("uses"))
-    common = uses.where((F.col("uses") > 1) & F.isnotnull("line")).join(pages, "host").where(F.col("uses") > ratio * F.col("pages"))
-    return common.groupBy("host").agg(F.collect_set("line").alias("repeats"))
+def large_sites(counts: DataFrame) -> DataFrame:
+    """``site, site_pages, parts`` for sites with over a 1024th of all pages, so at most 1024
+    rows; a site's ``parts`` hold about a 1024th each."""
+    share = (counts.agg(F.sum("pages")).first()[0] or 0) / LARGE
+    return F.broadcast(counts.where(F.col("pages") > share).select(
+        "site", F.col("pages").alias("site_pages"), F.ceil(F.col("pages") / share).alias("parts")))
+
+
+def site_repeats(lines: DataFrame, counts: DataFrame, large: DataFrame, ratio: float, least_pages: int) -> DataFrame:
+    """``site, repeats``: the lines that stand on more than ``ratio`` of a site's pages,
+    for ``lines(site, lines)`` with distinct lines and ``counts(site, pages)``.  An array
+    holds fewer lines than the site's mean page divided by ``ratio``."""
+    uses = lines.select("site", F.explode_outer("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("uses"))
+    # Rare lines of large sites go before lines meet by site.
+    common = (uses.where((F.col("uses") > 1) & F.isnotnull("line")).join(large, "site", "left")
+              .where(F.col("uses") > ratio * F.coalesce("site_pages", F.lit(0))).select("site", "line", "uses")
+              .join(counts.where(F.col("pages") >= least_pages), "site").where(F.col("uses") > ratio * F.col("pages")))
+    return common.groupBy("site").agg(F.collect_set("line").alias("repeats"))
 
 
 def drop_site_lines(pages: DataFrame, id_column: str = "page_id", host_column: str = "host", text_column: str = "text",
@@ -45,8 +59,15 @@ def drop_site_lines(pages: DataFrame, id_column: str = "page_id", host_column: s
     lines = F.transform(F.split(F.coalesce(text_column, F.lit("")), "\n"), lambda line: F.trim(line))
     split = pages.select(F.col(id_column).alias("page_id"), F.col(host_column).alias("host"),
                          F.coalesce(host_column, F.lit("")).alias("site"), F.filter(lines, lambda line: line != "").alias("lines"))
-    repeats = site_repeats(split.select(F.col("site").alias("host"), F.array_distinct("lines").alias("lines")), ratio, least_pages)
-    judged = split.join(repeats.withColumnRenamed("host", "site"), "site", "left")
+    counts = saved(split.groupBy("site").agg(F.count("*").alias("pages")))
+    large = large_sites(counts)
+    repeats = site_repeats(split.select("site", F.array_distinct("lines").alias("lines")), counts, large, ratio, least_pages)
+    # Pages of a large site are dealt over its parts, each of which gets the site's repeats.
+    parts = F.coalesce("parts", F.lit(1).cast("long"))
+    repeats = repeats.join(large, "site", "left").select(
+        "site", "repeats", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+    dealt = split.join(large, "site", "left").withColumn("part", F.pmod(F.xxhash64("page_id", "lines"), parts))
+    judged = dealt.join(repeats, ["site", "part"], "left")
     kept = F.when(F.isnull("repeats"), F.col("lines")).otherwise(
         F.filter("lines", lambda line: ~F.array_contains("repeats", line)))
     return (judged.withColumn("kept", kept)
