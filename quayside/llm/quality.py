@@ -92,8 +92,9 @@ def resample_good(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     uniform = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     drawn = scored.withColumn("place", ((F.col("log_weight") - F.log(-F.log(uniform))) / STEP).cast("long"))
     ranked = drawn.select("node", "place", F.lit(1).alias("weight"))
-    left = scored.groupBy("node").agg(F.count_if(F.col("log_weight") < cut).cast("double").alias("goal"))
-    cuts = weighted_cuts(ranked, left).first()
+    ranges = saved(drawn.groupBy("node").agg(F.min("place").alias("low"), F.max("place").alias("high"),
+                                             F.count_if(F.col("log_weight") < cut).cast("double").alias("goal")))
+    cuts = weighted_cuts(ranked, ranges).first()
     return drawn.where(F.col("place") >= (cuts["cut"] if cuts else 0)).select("doc_id", "log_weight", "key")
 
 

@@ -18,6 +18,8 @@ from quayside.llm.tables import numbered, running_start, saved
 
 #: Bytes that a document takes besides its text.
 OVERHEAD = 8
+#: Places that a dimension tells apart, and parts in which documents at one place can be cut.
+STEPS, TIES = 1 << 12, 1 << 20
 
 
 def unit(value: Column) -> Column:
@@ -29,29 +31,31 @@ def text_groups(rows: DataFrame, most_bytes: float) -> DataFrame:
     """Adds ``item``: equal texts share one, but a group over ``most_bytes`` is dealt
     over several by row, so that it can be split."""
     text = ["text_hash", "text_crc32", "size"]
-    groups = rows.groupBy(*text).agg(F.greatest(F.lit(1), F.ceil(F.sum("size") / most_bytes)).alias("parts"))
-    part = F.pmod(F.xxhash64("row"), F.col("parts"))
-    return rows.join(groups, text).withColumn("item", F.xxhash64(*text, part)).drop("parts")
+    groups = rows.groupBy(*text).agg(F.ceil(F.sum("size") / most_bytes).alias("parts"))
+    large = F.broadcast(groups.where("parts > 1"))  # fewer than the bytes of all rows / `most_bytes`
+    part = F.pmod(F.xxhash64("row"), F.coalesce("parts", F.lit(1)))
+    return rows.join(large, text, "left").withColumn("item", F.xxhash64(*text, part)).drop("parts")
 
 
 def split_levels(items: DataFrame, shards: int, dimensions: int) -> DataFrame:
-    """``item, shard`` for ``items(item, size, place)``, ``place`` being an array of
-    ``dimensions`` numbers from 0 to 1."""
-    nodes = items.withColumn("node", F.lit(0)).withColumn("span", F.lit(shards))
+    """``item, shard`` for ``items(item, size, place, node, span)``: ``place`` is an array of
+    ``dimensions`` numbers from 0 to 1, ``node`` is 0 and ``span`` the number of shards."""
+    nodes = items
     for _ in range(math.ceil(math.log2(shards)) if shards > 1 else 0):
         open_ = nodes.where("span > 1")
-        spread = [F.max(F.col("place")[i]) - F.min(F.col("place")[i]) for i in range(dimensions)]
+        ends = F.array_max(F.array(*(
+            F.struct((F.max(at) - F.min(at)).alias("spread"), F.lit(-axis).alias("axis"), F.min(at).alias("least"), F.max(at).alias("most"))
+            for axis, at in ((axis, F.get("place", F.lit(axis))) for axis in range(dimensions)))))
         half = F.floor(F.first("span") / 2)
-        widest = F.array_max(F.array(*(F.struct(s.alias("spread"), F.lit(-i).alias("axis")) for i, s in enumerate(spread))))
-        plans = saved(open_.groupBy("node").agg(
-            (-widest["axis"]).alias("axis"), (F.sum("size") * half / F.first("span")).alias("goal")))
-        # The place in steps of 2^-22, then the group: equal places can be cut anywhere.
-        ranked = open_.join(plans, "node").select(
-            "node", F.col("size").alias("weight"),
-            rank(F.get("place", F.col("axis"))).alias("place"))
-        cuts = weighted_cuts(ranked, plans.select("node", "goal")).join(plans.select("node", "axis"), "node")
+        plans = open_.groupBy("node").agg(ends.alias("widest"), (F.sum("size") * half / F.first("span")).alias("goal"))
+        plans = saved(plans.select(
+            "node", "goal", (-F.col("widest.axis")).alias("axis"), (step(F.col("widest.least")) * TIES).alias("low"),
+            (step(F.col("widest.most")) * TIES + TIES - 1).alias("high")))
+        rank = step(F.get("place", F.col("axis"))) * TIES + F.pmod(F.xxhash64("item"), F.lit(TIES))
+        ranked = open_.join(plans.select("node", "axis"), "node").select("node", F.col("size").alias("weight"), rank.alias("place"))
+        cuts = weighted_cuts(ranked, plans.drop("axis"), bins=1 << 16, passes=2).join(plans.select("node", "axis"), "node")
         left = F.floor(F.col("span") / 2).cast("int")
-        moved = F.coalesce(rank(F.get("place", F.col("axis"))) >= F.col("cut"), F.lit(False))
+        moved = F.coalesce(rank >= F.col("cut"), F.lit(False))
         nodes = saved(nodes.join(cuts, "node", "left").select(
             "item", "size", "place",
             F.when(moved, F.col("node") + left).otherwise(F.col("node")).alias("node"),
@@ -59,8 +63,8 @@ def split_levels(items: DataFrame, shards: int, dimensions: int) -> DataFrame:
     return nodes.select("item", F.col("node").alias("shard"))
 
 
-def rank(place: Column) -> Column:
-    return F.floor(place * ((1 << 22) - 1)) * F.lit(1 << 40) + F.shiftrightunsigned(F.xxhash64("item"), 24)
+def step(place: Column) -> Column:
+    return F.floor(place * (STEPS - 1))
 
 
 def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: int | None = None,
@@ -85,6 +89,7 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
     shards = shards or max(1, round(total / target_bytes))
     rows = saved(text_groups(rows, max(1, total / shards / 32)))
     length = F.log2(F.first("size")) / 40
-    items = saved(rows.groupBy("item").agg(F.concat(F.min("place"), F.array(length)).alias("place"), F.sum("size").alias("size")))
+    items = saved(rows.groupBy("item").agg(F.concat(F.min("place"), F.array(length)).alias("place"), F.sum("size").alias("size"))
+                  .select("*", F.lit(0).alias("node"), F.lit(shards).alias("span")))
     placed = rows.join(split_levels(items, shards, len(metadata) + 1), "item").withColumn("one", F.lit(1).cast("long"))
     return running_start(placed, "shard", "one", "slot").select("doc_id", "size", "text_crc32", "shard", "slot")
