@@ -18,7 +18,7 @@ from quayside.operators.sink_checks import LOADED
 from quayside.plans.classified import classify
 from quayside.session import build_session
 from quayside.plans.jobs import run_name
-from quayside.sinks.table import append_table, require_table
+from quayside.sinks.table import append_table, record_schema
 from quayside.sinks.text import pane_name, write_windowed_text
 from quayside.sources.streams import scan_text_files, watch_text_files
 from quayside.streaming.ingest import POLL_TRIGGER, start_ingest
@@ -50,9 +50,8 @@ def main(argv=None) -> None:
                              error_shards=args.error_shards)
         query.awaitTermination()
     else:
-        require_table(spark, args.table_name)
         lines = scan_text_files(spark, args.file_path).withColumn("arrival", F.current_timestamp())
-        classified = classify(lines).select("outcome", "typed", "error_line", "arrival").persist()
+        classified = classify(lines, schema=record_schema(spark, args.table_name)).select("outcome", "typed", "error_line", "arrival").persist()
         try:
             append_table(classified.filter(F.col("outcome") == LOADED).select("typed.*"), args.table_name)
             errors = classified.filter(F.col("error_line").isNotNull()).select(

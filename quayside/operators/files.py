@@ -60,6 +60,14 @@ def files_read_by_stream(files: DataFrame, pattern: str = LANDING_PATTERN) -> Da
     return with_skip_reason(files, pattern).filter(F.col("skip_reason").isNull()).drop("skip_reason")
 
 
+def drop_skipped_files(lines: DataFrame, files: DataFrame, pattern: str = LANDING_PATTERN) -> DataFrame:
+    """``lines`` without those of files that the stream skips.  Lines of a file
+    that is not listed yet stay."""
+    skipped = with_skip_reason(files, pattern).groupBy("file_id").agg(
+        F.every(F.col("skip_reason").isNotNull()).alias("_skipped"))
+    return lines.join(skipped.filter("_skipped"), "file_id", "left_anti")
+
+
 def current_files(files: DataFrame, pattern: str = LANDING_PATTERN) -> DataFrame:
     """Files a batch run reads: visible, matching, and the latest content of
     their path."""

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.functions.records import record_json
 from quayside.functions.timestamps import LENIENT_TIMESTAMP_SHAPE, WAREHOUSE_TIMESTAMP
 from quayside.operators.routing import BAD_TIMESTAMP, FIELD_COUNT, route_lines
 from quayside.operators.metrics import observe_counts
-from quayside.operators.sink_checks import OUTCOMES, SINK_REJECTED, outcome_columns
+from quayside.operators.sink_checks import DESTINATION_SCHEMA, OUTCOMES, SINK_REJECTED, outcome_columns
 from quayside.sources import tables
 
 # DuckDB form of the destination's timestamp rule: from ``parts`` (regexp
@@ -93,14 +94,15 @@ def error_line(outcome: Column, line: Column) -> Column:
     )
 
 
-def classify(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Route and sink-check any DataFrame with a raw ``line`` column.
+def classify(lines: DataFrame, line: str = "line", schema: StructType = DESTINATION_SCHEMA) -> DataFrame:
+    """Route and sink-check any DataFrame with a raw ``line`` column; ``schema`` is
+    the destination's (``sinks.table.record_schema``).
 
     Adds fields, status (routing), event_date and payload (strings of valid
     lines), typed (the values the table stores), sink_reason, outcome and
     error_line.  Outcome counts are observed metrics of the result.
     """
-    outcomes = outcome_columns(route_lines(lines, line, observe=False))
+    outcomes = outcome_columns(route_lines(lines, line, observe=False), schema)
     with_errors = outcomes.withColumn("error_line", error_line(F.col("outcome"), F.col(line)))
     return observe_counts(with_errors, "outcome", OUTCOMES)
 

@@ -23,8 +23,8 @@ from quayside.operators.sink_checks import ERROR_OUTCOMES, LOADED, SINK_REJECTED
 from quayside.plans.classified import ROUTED_LINES_SQL, classify, classified_lines
 from quayside.plans.dead_letters import reprocessed_outcomes
 from quayside.plans.landing import LINE_ARRIVALS_CTE, lines_with_arrival
-from quayside.sinks.table import (append_table, dynamic_partition_overwrite, in_table_order, require_table,
-                                   write_batch)
+from quayside.sinks.table import (append_table, dynamic_partition_overwrite, in_table_order, record_schema,
+                                   require_table, write_batch)
 from quayside.session import checkpoint_root, new_work_dir
 from quayside.sinks.text import pane_name, plan_files, read_windowed_text, write_windowed_text
 from quayside.sources import tables
@@ -65,7 +65,7 @@ def load_checked_records(spark: SparkSession, tables_dir: str, table_name: str,
     lines = tables.feed_lines(spark, tables_dir, "file_id", "line_no", "arrival_ts", "line")
     with_arrival = lines.join(listing, "file_id", "left").withColumn(
         "arrival", arrival_time("arrival_ts", "discovered_ts"))
-    checked = classify(with_arrival).filter(F.col("status") == VALID).select(
+    checked = classify(with_arrival, schema=record_schema(spark, table_name)).filter(F.col("status") == VALID).select(
         "file_id", "line_no", "event_date", "payload", "typed", "arrival", "error_line",
         (F.col("outcome") == SINK_REJECTED).alias("refused"), F.col("sink_reason").alias("reason"))
     kept = checked.persist(StorageLevel.MEMORY_AND_DISK)
@@ -104,7 +104,7 @@ def backfill(spark: SparkSession, tables_dir: str, table_name: str, error_dir: s
     require_table(spark, table_name)
     listing = tables.delivered_files(spark, tables_dir, "file_id", "file_path", "discovered_ts")
     current = file_ops.current_files(listing, pattern)
-    classified = classify(_lines_with_files(spark, tables_dir, current))
+    classified = classify(_lines_with_files(spark, tables_dir, current), schema=record_schema(spark, table_name))
     kept = classified.select("outcome", "typed", "error_line", "arrival").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(kept.filter(F.col("outcome") == LOADED).select("typed.*"), table_name, stream_id, 0)

@@ -18,6 +18,7 @@ from typing import TypeVar
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 # Partition columns that make a destination replay-safe.
 BATCH_PARTITION = ("stream_id", "batch_id")
@@ -72,6 +73,14 @@ def is_replay_safe(spark: SparkSession, table_name: str) -> bool:
     return tuple(parts) == BATCH_PARTITION
 
 
+def record_schema(spark: SparkSession, table_name: str) -> StructType:
+    """Columns that the table takes from records: all but its batch partitions."""
+    require_table(spark, table_name)
+    ours = BATCH_PARTITION if is_replay_safe(spark, table_name) else ()
+    return StructType([StructField(c.name, DataType.fromDDL(c.dataType), c.nullable)
+                       for c in spark.catalog.listColumns(table_name) if c.name not in ours])
+
+
 def write_batch(df: DataFrame, table_name: str, stream_id: str, batch_id: int) -> None:
     """Write one micro-batch's rows.
 

@@ -11,9 +11,10 @@ import uuid
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quayside.operators.files import drop_skipped_files
 from quayside.session import new_work_dir
 from quayside.sinks.text import read_windowed_text
-from quayside.sources.streams import watch_text_files
+from quayside.sources.streams import LANDED_LINES_SCHEMA, watch_landed_lines, watch_text_files
 from quayside.streaming.ingest import start_ingest
 from quayside.streaming.windows import drop_late
 
@@ -180,3 +181,43 @@ def test_restart_on_plain_table_appends_each_batch_once(spark):
     run.deliver()
     assert run.rows() == ["SHP1|AT_HUB", "SHP1|AT_HUB"]
     assert run.error_lines() == [BAD]
+
+
+def test_files_listed_while_the_relay_stream_runs_are_loaded(spark):
+    run = Run(spark)
+    log, listing = new_work_dir(spark, "log"), new_work_dir(spark, "listing")
+    found = datetime.datetime(2025, 3, 1)
+
+    def land(file_id, name, listed=True):
+        path = f"/landing/east/2025/03/01/{name}"
+        row = (file_id, 1, found, f"2025-03-01 10:00:00.5,{file_id}", path, found + datetime.timedelta(minutes=file_id))
+        spark.createDataFrame([row], LANDED_LINES_SCHEMA).write.mode("append").parquet(log)
+        if listed:
+            spark.createDataFrame([(file_id, path, row[5])], "file_id BIGINT, file_path STRING, discovered_ts TIMESTAMP").write.mode(
+                "append").parquet(listing)
+
+    land(1, "a.csv")
+    query = start_ingest(watch_landed_lines(spark, log), run.table, run.errors, run.checkpoint, processing_time="0 seconds",
+                         choose=lambda lines: drop_skipped_files(lines, lines.sparkSession.read.parquet(listing)))
+    try:
+        query.processAllAvailable()
+        land(2, "b.csv")
+        query.processAllAvailable()
+        land(3, "c.csv", listed=False)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert run.rows() == ["1", "2", "3"]
+
+
+def test_the_tables_own_columns_decide(spark):
+    run = Run(spark)
+    run.table = run.table.replace(".dest", ".own")
+    spark.sql(f"CREATE TABLE {run.table} (event_date STRING, payload INT, note STRING) USING parquet")
+    _write(f"{run.landing}/a/a.csv", ["2025-13-45 10:00:00.5,7", "2025-03-01 10:00:00.5,seven"])
+    run.deliver()
+    from quayside.__main__ import main
+    main(["backfill", "--table-name", run.table, "--file-path", run.landing + "/*/*.csv*", "--error-dir", run.errors])
+    spark.catalog.refreshTable(run.table)
+    assert [tuple(row) for row in spark.table(run.table).collect()] == [("2025-13-45 10:00:00.5", 7, None)] * 2
+    assert run.error_lines() == ['{"event_date":"2025-03-01 10:00:00.5","payload":"seven"}'] * 2
