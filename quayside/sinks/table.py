@@ -105,7 +105,7 @@ def is_transient(error: BaseException) -> bool:
         return False
     if isinstance(error, PySparkException) and "analysis" in type(error).__name__.lower():
         return False
-    return any(word in text for word in ("ioexception", "timeout", "timed out", "connection", "temporar",
+    return any(word in text for word in ("ioexception", "timeout", "timed out", "connection", "temporarily", "temporary failure",
                                          "unavailable", "too many requests", "rate limit"))
 
 

@@ -129,3 +129,9 @@ def test_a_hot_pane_is_split_and_others_stay_whole(spark):
     files = _pane_files(out)
     assert 1 < len(files["window=2025-03-01T10Z"]) <= 3 and len(files["window=2025-03-01T11Z"]) == 1
     assert read_windowed_text(spark, out).count() == 280
+
+
+def test_a_temporary_folder_in_the_message_is_not_transient():
+    from quayside.sinks.table import is_transient
+    assert not is_transient(RuntimeError("permission denied: /table/_temporary/0"))
+    assert is_transient(RuntimeError("service temporarily overloaded"))
