@@ -107,7 +107,7 @@ def classify(lines: DataFrame, line: str = "line", schema: StructType = DESTINAT
     return observe_counts(with_errors, "outcome", OUTCOMES)
 
 
-def classified_lines(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
+def classified_lines(spark: SparkSession, tables_dir: str, *extra: str, schema: StructType = DESTINATION_SCHEMA) -> DataFrame:
     """``feed_lines`` (file_id, line_no, line and ``extra`` columns),
-    classified."""
-    return classify(tables.feed_lines(spark, tables_dir, "file_id", "line_no", "line", *extra))
+    classified for a table of ``schema``."""
+    return classify(tables.feed_lines(spark, tables_dir, "file_id", "line_no", "line", *extra), schema=schema)

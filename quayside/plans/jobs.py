@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.functions.paths import LANDING_PATTERN, is_hidden_name
 from quayside.functions.slots import arrival_time, poll_start
@@ -29,10 +30,6 @@ from quayside.session import checkpoint_root, new_work_dir
 from quayside.sinks.text import pane_name, plan_files, read_windowed_text, write_windowed_text
 from quayside.sources import tables
 
-# Largest number of polls joined by broadcast (a month of 5-minute polls is
-# under 9,000; beyond this bound the join shuffles).
-MAX_BROADCAST_POLLS = 200_000
-
 
 def run_name(job: str, run_id: str | None) -> str:
     """Names what one run writes.  A retry that passes the run's id again replaces
@@ -42,8 +39,7 @@ def run_name(job: str, run_id: str | None) -> str:
 
 def append_accepted_lines(spark: SparkSession, tables_dir: str, table_name: str) -> None:
     """Append the accepted records of every landed line to an existing table."""
-    require_table(spark, table_name)
-    loaded = classified_lines(spark, tables_dir).filter(F.col("outcome") == LOADED).select("typed.*")
+    loaded = classified_lines(spark, tables_dir, schema=record_schema(spark, table_name)).filter(F.col("outcome") == LOADED).select("typed.*")
     append_table(loaded, table_name)
 
 
@@ -124,10 +120,11 @@ def reprocess_dead_letters(spark: SparkSession, tables_dir: str, table_name: str
     stream_id = run_name("reprocess", run_id)
     require_table(spark, table_name)
     old = tables.error_lines(spark, tables_dir, "window_start", "line")
-    outcomes = reprocessed_outcomes(old).persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes = reprocessed_outcomes(old, record_schema(spark, table_name)).select("outcome", "typed", "line", "window_start")
+    outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(outcomes.filter(F.col("outcome") == LOADED).select("typed.*"), table_name, stream_id, 0)
-        still_failing = outcomes.filter(F.col("outcome").isin(*ERROR_OUTCOMES)).select(
+        still_failing = outcomes.filter(F.col("outcome") != LOADED).select(
             "line", F.col("window_start").alias("arrival"), pane_name(F.lit(stream_id), F.lit(0)).alias("pane"))
         write_windowed_text(still_failing, error_dir, "arrival", ("pane",),
                             plan=plan_files(still_failing, "arrival", ("pane",)))
@@ -136,24 +133,21 @@ def reprocess_dead_letters(spark: SparkSession, tables_dir: str, table_name: str
     return LoadResult(table_name, error_dir)
 
 
-def poll_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def poll_batches(spark: SparkSession, tables_dir: str, schema: StructType) -> DataFrame:
     """Accepted rows of every landed line with ``batch_id``: the rank of its
     file's poll among the polls that have accepted rows (0-based, in time
     order).
 
-    Polls are ranked on the small table of distinct poll slots (bounded by the
-    time span, not the data), then attached to the rows with a broadcast join
-    whose size is checked against ``MAX_BROADCAST_POLLS`` (the number of poll
-    slots in the file listing bounds it).
+    The rows are saved first, so that lines are classified once for the
+    ranking and the result.  Polls are ranked on the small table of distinct
+    poll slots (bounded by the time span, not the data).
     """
     listing = tables.delivered_files(spark, tables_dir, "file_id", "discovered_ts")
-    lines = classified_lines(spark, tables_dir).filter(F.col("outcome") == LOADED)
-    with_poll = lines.join(listing.select("file_id", poll_start("discovered_ts").alias("poll_start")), "file_id")
+    lines = classified_lines(spark, tables_dir, schema=schema).filter(F.col("outcome") == LOADED).select("file_id", "typed")
+    checkpoint_root(spark)
+    with_poll = lines.join(listing.select("file_id", poll_start("discovered_ts").alias("poll_start")), "file_id").checkpoint()
     polls = with_poll.select("poll_start").distinct()
     numbered = polls.withColumn("batch_id", (F.row_number().over(Window.orderBy("poll_start")) - 1).cast("long"))
-    slots_bound = listing.select(poll_start("discovered_ts")).distinct().count()
-    if slots_bound <= MAX_BROADCAST_POLLS:
-        numbered = F.broadcast(numbered)
     return with_poll.join(numbered, "poll_start").select("batch_id", "typed.*")
 
 
@@ -163,18 +157,15 @@ def replay_batches(spark: SparkSession, tables_dir: str, table_name: str, stream
     replay-safe table, writing every batch ``writes`` times as a retry would.
 
     Each write replaces exactly the ``(stream_id, batch_id)`` partitions it
-    holds, so the repeats leave one copy and no other batch is touched.
+    holds, so the repeats leave one copy and no other batch is touched.  Rows
+    are gathered by batch before a write, a large batch in several tasks, so a
+    batch is about one file.
     """
-    require_table(spark, table_name)
-    batches = poll_batches(spark, tables_dir).withColumn("stream_id", F.lit(stream_id))
     columns = require_table(spark, table_name)
-    batches = batches.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for _ in range(writes):
-            with dynamic_partition_overwrite(spark):
-                in_table_order(batches, columns).write.insertInto(table_name, overwrite=True)
-    finally:
-        batches.unpersist()
+    batches = poll_batches(spark, tables_dir, record_schema(spark, table_name)).withColumn("stream_id", F.lit(stream_id))
+    for _ in range(writes):
+        with dynamic_partition_overwrite(spark):
+            in_table_order(batches.hint("rebalance", "batch_id"), columns).write.insertInto(table_name, overwrite=True)
 
 
 def write_error_files(spark: SparkSession, tables_dir: str, error_dir: str | None = None,
@@ -240,19 +231,42 @@ def feed_jobs(spark: SparkSession, tables_dir: str, error_root: str = "",
                     error_root.rstrip("/") + r.error_prefix) for r in sorted(rows, key=lambda r: r.feed_id)]
 
 
+def load_feeds(lines: DataFrame, jobs: list[FeedJob], schema: StructType, run_id: str) -> dict[int, tuple[int, int]]:
+    """Write each job's table and error folder from ``lines`` with ``feed_id`` and
+    ``arrival``; the tables share ``schema``.  Returns rows loaded and error lines by feed."""
+    mine = lines.filter(F.col("feed_id").isin([job.feed_id for job in jobs]))
+    classified = classify(mine, schema=schema).select("feed_id", "outcome", "typed", "error_line", "arrival")
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for job in jobs:
+            stream_id = run_name(f"feed-{job.feed_id}", run_id)
+            rows = classified.filter(F.col("feed_id") == job.feed_id)
+            write_batch(rows.filter(F.col("outcome") == LOADED).select("typed.*"), job.table_name, stream_id, 0)
+            errors = rows.filter(F.col("error_line").isNotNull()).select(
+                F.col("error_line").alias("line"), "arrival", pane_name(F.lit(stream_id), F.lit(0)).alias("pane"))
+            write_windowed_text(errors, job.error_dir, "arrival", ("pane",), plan=plan_files(errors, "arrival", ("pane",)))
+        counts = classified.groupBy("feed_id").agg(
+            F.count_if(F.col("outcome") == LOADED).alias("loaded_rows"),
+            F.count_if(F.col("outcome").isin(*ERROR_OUTCOMES)).alias("error_lines")).collect()
+    finally:
+        classified.unpersist()
+    return {row.feed_id: (row.loaded_rows, row.error_lines) for row in counts}
+
+
 def ingest_feeds(spark: SparkSession, tables_dir: str, error_root: str = "",
                  table_names: dict[str, str] | None = None, run_id: str | None = None) -> DataFrame:
     """Run every feed's ingest as a batch and report, per feed, the rows
     loaded and the error lines written (zero for a feed with no files).
 
     A feed reads the visible files matching its pattern whose path was not
-    discovered earlier.  All feeds' lines are classified in one pass and
-    persisted; each job then writes its own table and error folder.
+    discovered earlier.  Feeds whose tables have the same columns are classified
+    in one pass; each job then writes its own table and error folder.
     """
     run_id = run_id or uuid.uuid4().hex
     jobs = feed_jobs(spark, tables_dir, error_root, table_names)
+    by_schema: dict[StructType, list[FeedJob]] = {}
     for job in jobs:
-        require_table(spark, job.table_name)
+        by_schema.setdefault(record_schema(spark, job.table_name), []).append(job)
     config = tables.feeds(spark, tables_dir, "feed_id", "file_pattern", "table_name")
     listing = tables.delivered_files(spark, tables_dir, "file_id", "file_path", "discovered_ts")
     firsts = file_ops.first_per_path(listing)
@@ -261,25 +275,9 @@ def ingest_feeds(spark: SparkSession, tables_dir: str, error_root: str = "",
         "file_id", "feed_id", "discovered_ts")
     lines = tables.feed_lines(spark, tables_dir, "file_id", "line_no", "arrival_ts", "line")
     joined = lines.join(feed_files, "file_id").withColumn("arrival", arrival_time("arrival_ts", "discovered_ts"))
-    classified = classify(joined).select("feed_id", "outcome", "typed", "error_line", "arrival")
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for job in jobs:
-            mine = classified.filter(F.col("feed_id") == job.feed_id)
-            write_batch(mine.filter(F.col("outcome") == LOADED).select("typed.*"), job.table_name,
-                        run_name(f"feed-{job.feed_id}", run_id), 0)
-            errors = mine.filter(F.col("error_line").isNotNull()).select(
-                F.col("error_line").alias("line"), "arrival",
-                pane_name(F.lit(run_name(f"feed-{job.feed_id}", run_id)), F.lit(0)).alias("pane"))
-            write_windowed_text(errors, job.error_dir, "arrival", ("pane",),
-                                plan=plan_files(errors, "arrival", ("pane",)))
-        counts = classified.groupBy("feed_id").agg(
-            F.count(F.when(F.col("outcome") == LOADED, F.lit(1))).alias("loaded_rows"),
-            F.count(F.when(F.col("outcome").isin(*ERROR_OUTCOMES), F.lit(1))).alias("error_lines"),
-        ).collect()
-    finally:
-        classified.unpersist()
-    by_feed = {r.feed_id: (r.loaded_rows, r.error_lines) for r in counts}
+    by_feed: dict[int, tuple[int, int]] = {}
+    for schema, group in by_schema.items():
+        by_feed |= load_feeds(joined, group, schema, run_id)
     report = [(j.feed_id, by_feed.get(j.feed_id, (0, 0))[0], by_feed.get(j.feed_id, (0, 0))[1]) for j in jobs]
     result = spark.createDataFrame(report, "feed_id BIGINT, loaded_rows BIGINT, error_lines BIGINT")
     return config.select("feed_id", "table_name").join(result, "feed_id").select(

@@ -1,16 +1,15 @@
 """Reports on the landing folders: which files each job reads, when lines
 arrive, and how outcomes spread over files, feeds, hours and polls.
 
-Lines meet their file through a join on ``file_id``.  The file listing is a
-few hundred times smaller than the lines, so Spark broadcasts it while its
-measured size is under the broadcast threshold; beyond that it is a
-shuffle join where adaptive execution splits a file holding a large share
-of all lines (a bulk export) over many tasks.
+Reports that only count lines count them per file, arrival hour and outcome
+first (``arrival_counts``), so what meets the file listing is small however
+many lines a file has.  Reports that return lines join them on ``file_id``;
+adaptive execution splits a file holding a large share of all lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.paths import LANDING_PATTERN
@@ -131,6 +130,21 @@ def lines_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
                          poll_start("discovered_ts").alias("poll_start"))
 
 
+def arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of ``lines`` per file, arrival hour (``window_start``) and outcome,
+    with the file's feed and poll."""
+    counts = classified_lines(spark, tables_dir, "arrival_ts").groupBy(
+        "file_id", window_start("arrival_ts").alias("stamped_hour"), "outcome").agg(F.count(F.lit(1)).alias("lines"))
+    return counts.join(_files(spark, tables_dir), "file_id", "left").select(
+        "file_id", "feed_id", "outcome", "lines", F.coalesce("stamped_hour", window_start("discovered_ts")).alias("window_start"),
+        poll_start("discovered_ts").alias("poll_start"))
+
+
+def lines_where(condition: Column) -> Column:
+    """Sum of ``lines`` over the counts that meet ``condition``."""
+    return F.sum(F.when(condition, F.col("lines")).otherwise(F.lit(0)))
+
+
 def assign_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every error line in its 1-hour arrival window, without aggregating."""
     lines = lines_with_arrival(spark, tables_dir).filter(F.col("error_line").isNotNull())
@@ -145,11 +159,9 @@ FROM arrivals WHERE error_line IS NOT NULL
 
 def error_rate_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival hour: non-header lines, failed ones, and their share."""
-    lines = lines_with_arrival(spark, tables_dir).filter(F.col("outcome") != HEADER)
+    lines = arrival_counts(spark, tables_dir).filter(F.col("outcome") != HEADER)
     counts = lines.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count(F.when(F.col("outcome").isin(*ERROR_OUTCOMES), F.lit(1))).alias("errors"),
-    )
+        F.sum("lines").alias("total"), lines_where(F.col("outcome").isin(*ERROR_OUTCOMES)).alias("errors"))
     return counts.withColumn("error_rate", F.col("errors") / F.col("total"))
 
 
@@ -163,9 +175,8 @@ FROM arrivals WHERE outcome <> 'header' GROUP BY window_start
 
 def status_counts_by_feed_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per feed, arrival hour and outcome."""
-    lines = lines_with_arrival(spark, tables_dir)
-    return lines.groupBy("feed_id", F.col("window_start").alias("hour"), F.col("outcome").alias("status")).agg(
-        F.count(F.lit(1)).alias("lines"))
+    return arrival_counts(spark, tables_dir).groupBy(
+        "feed_id", F.col("window_start").alias("hour"), F.col("outcome").alias("status")).agg(F.sum("lines").alias("lines"))
 
 
 OUTCOMES_BY_FEED_HOUR_SQL = "WITH " + LINE_ARRIVALS_CTE + """
@@ -217,17 +228,12 @@ SELECT window_start, poll_start, file_id, line_no, error_line AS line FROM arriv
 """
 
 
-def read_lines_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``lines_with_arrival`` restricted to the files the stream reads."""
-    read = file_ops.files_read_by_stream(_files(spark, tables_dir), LANDING_PATTERN).select("file_id")
-    return lines_with_arrival(spark, tables_dir).join(read, "file_id", "left_semi")
-
-
 def error_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The error files the ingest writes: one per pane holding error lines,
     with its line count."""
-    lines = read_lines_with_arrival(spark, tables_dir).filter(F.col("error_line").isNotNull())
-    return lines.groupBy("window_start", "poll_start").agg(F.count(F.lit(1)).alias("lines"))
+    read = file_ops.files_read_by_stream(_files(spark, tables_dir), LANDING_PATTERN).select("file_id")
+    failed = arrival_counts(spark, tables_dir).filter(F.col("outcome").isin(*ERROR_OUTCOMES))
+    return failed.join(read, "file_id", "left_semi").groupBy("window_start", "poll_start").agg(F.sum("lines").alias("lines"))
 
 
 ERROR_FILES_SQL = "WITH " + SKIPPED_FILES_CTE + ", " + LINE_ARRIVALS_CTE + """
@@ -287,14 +293,13 @@ DAY_SECONDS = 86_400
 def feed_health_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and UTC day of arrival: lines, non-header lines, failed lines,
     refused records and the failure share, to spot a carrier whose feed
-    degrades.  One aggregation keyed by (feed, day), combined map-side."""
-    lines = lines_with_arrival(spark, tables_dir).withColumn(
-        "day_start", slot_start("arrival", DAY_SECONDS))
+    degrades."""
+    lines = arrival_counts(spark, tables_dir).withColumn("day_start", slot_start("window_start", DAY_SECONDS))
     counts = lines.groupBy("feed_id", "day_start").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("outcome") != HEADER, F.lit(1))).alias("non_header"),
-        F.count(F.when(F.col("outcome").isin(*ERROR_OUTCOMES), F.lit(1))).alias("errors"),
-        F.count(F.when(F.col("outcome") == SINK_REJECTED, F.lit(1))).alias("refused"),
+        F.sum("lines").alias("lines"),
+        lines_where(F.col("outcome") != HEADER).alias("non_header"),
+        lines_where(F.col("outcome").isin(*ERROR_OUTCOMES)).alias("errors"),
+        lines_where(F.col("outcome") == SINK_REJECTED).alias("refused"),
     )
     rate = F.when(F.col("non_header") > 0, F.col("errors") / F.col("non_header"))
     return counts.withColumn("error_rate", rate)

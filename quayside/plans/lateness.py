@@ -13,21 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.slots import poll_start
 from quayside.plans.landing import LINE_ARRIVALS_CTE, lines_with_arrival
-from quayside.sources import tables
+from quayside.session import checkpoint_root
 from quayside.streaming.windows import with_lateness
 
 
-def _poll_slot_bound(spark: SparkSession, tables_dir: str) -> int:
-    """Number of poll slots in the file listing: an upper bound on polls."""
-    listing = tables.delivered_files(spark, tables_dir, "discovered_ts")
-    return listing.select(poll_start("discovered_ts")).distinct().count()
-
-
 def error_lines_with_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error lines with their poll's watermark.  They are saved first: both the
+    watermarks and the result need them, and lines are classified once."""
     errors = lines_with_arrival(spark, tables_dir).filter(F.col("error_line").isNotNull())
-    return with_lateness(errors, poll_count=_poll_slot_bound(spark, tables_dir))
+    checkpoint_root(spark)
+    return with_lateness(errors.select("file_id", "line_no", "error_line", "arrival", "window_start", "poll_start").checkpoint())
 
 
 def drop_late(spark: SparkSession, tables_dir: str) -> DataFrame:

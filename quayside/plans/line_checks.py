@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions import text as T
 from quayside.operators import routing
-from quayside.operators.sink_checks import capture_sink_rejects as sink_check
 from quayside.operators.sink_checks import SINK_REJECTED
 from quayside.operators.sink_checks import rejects_to_json as to_json
 from quayside.plans.classified import ROUTED_LINES_SQL, classified_lines
@@ -124,20 +123,6 @@ def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.reject_reasons(routing.route_lines(_lines(spark, tables_dir)), keep=KEY)
 
 
-def capture_sink_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid records checked against the table's column types: refused rows
-    carry a reason, taken rows a null one."""
-    records = routing.project_records(routing.route_lines(_lines(spark, tables_dir)), keep=KEY)
-    checked = sink_check(records, keep=KEY)
-    return checked.select(*KEY, "event_date", "payload", "refused", "reason")
-
-
-SINK_CHECKS_SQL = "WITH " + ROUTED_LINES_SQL + """
-SELECT file_id, line_no, event_date, payload, outcome = 'sink_rejected' AS refused
-FROM outcomes WHERE status = 'valid'
-"""
-
-
 def rejects_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON line of every record the table refuses."""
     refused = classified_lines(spark, tables_dir).filter(F.col("outcome") == SINK_REJECTED)

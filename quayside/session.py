@@ -37,11 +37,17 @@ def build_session(master: str | None = None, app_name: str = "quayside",
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, created locally when the
-    session names none."""
+    """The shared checkpoint folder of the session.  Local sessions that name none
+    get a new one; on a cluster that would be a folder only one machine sees."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not is_local(spark):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="quayside-checkpoints-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
@@ -51,6 +57,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
+    if is_local(spark) and ("://" not in path or path.startswith("file:")):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path

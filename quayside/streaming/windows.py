@@ -14,22 +14,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.slots import ERROR_WINDOW_SECONDS, slot_start, window_end, window_start
+from quayside.functions.slots import window_end
 
 ALLOWED_LATENESS = "1 minute"
 ALLOWED_LATENESS_SECONDS = 60
 ERROR_WINDOW = "1 hour"
 
-# Largest number of polls whose watermarks are broadcast to the lines.
-MAX_BROADCAST_POLLS = 200_000
-
-
-def assign_windows(df: DataFrame, time_col: str = "arrival", seconds: int = ERROR_WINDOW_SECONDS) -> DataFrame:
-    """Add ``window_start`` and ``window_end`` of the tumbling window holding
-    ``time_col``, without aggregating."""
-    return df.withColumn("window_start", window_start(time_col, seconds)).withColumn(
-        "window_end", window_end(time_col, seconds))
-
 
 @contextmanager
 def current_watermark_lateness(spark: SparkSession):
@@ -91,22 +81,10 @@ def poll_watermarks(errors: DataFrame, poll_col: str = "poll_start", time_col: s
 
 
 def with_lateness(errors: DataFrame, poll_col: str = "poll_start", time_col: str = "arrival",
-                  lateness_seconds: int = ALLOWED_LATENESS_SECONDS, poll_count: int | None = None) -> DataFrame:
+                  lateness_seconds: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
     """Mark each error line ``late`` when its window end is at or before the
-    watermark of its poll, replaying poll-by-poll delivery in batch.
-
-    ``poll_count`` bounds the per-poll table; when it is within
-    ``MAX_BROADCAST_POLLS`` the watermarks are broadcast, else joined by a
-    shuffle.
-    """
+    watermark of its poll, replaying poll-by-poll delivery in batch."""
     marks = poll_watermarks(errors, poll_col, time_col, lateness_seconds)
-    if poll_count is not None and poll_count <= MAX_BROADCAST_POLLS:
-        marks = F.broadcast(marks)
     joined = errors.join(marks, poll_col, "left")
     end = window_end(time_col)
     return joined.withColumn("late", F.coalesce(end <= F.col("watermark"), F.lit(False)))
-
-
-def pane_of(df: DataFrame, time_col: str = "arrival", delivery_col: str = "poll_start") -> DataFrame:
-    """Add ``window_start``: with the delivery column it names the pane."""
-    return df.withColumn("window_start", slot_start(time_col, ERROR_WINDOW_SECONDS))
