@@ -20,6 +20,8 @@ from quayside.operators.sink_checks import ERROR_OUTCOMES, LOADED, SINK_REJECTED
 from quayside.plans.classified import ROUTED_LINES_SQL, classified_lines
 from quayside.sources import tables
 
+DAY_SECONDS = 86_400
+
 # DuckDB form of the streaming file rules, as CTEs over delivered_files.
 SKIPPED_FILES_CTE = r"""
 ranked_files AS (
@@ -97,6 +99,31 @@ def discovery_lag_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stream_skipped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and UTC day of discovery: files that the stream skips, their lines by
+    the reason of the skip, and how many of those the table would have taken."""
+    skipped = file_ops.with_skip_reason(_files(spark, tables_dir), LANDING_PATTERN).filter(F.col("skip_reason").isNotNull())
+    per_file = classified_lines(spark, tables_dir).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("outcome") == LOADED).alias("loadable"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("discovered_ts") / DAY_SECONDS).cast("int"))
+    return skipped.join(per_file, "file_id", "left").groupBy("feed_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("files"),
+        *[F.coalesce(lines_where(F.col("skip_reason") == reason), F.lit(0)).alias(reason)
+          for reason in (file_ops.HIDDEN, file_ops.UNMATCHED, file_ops.SEEN_PATH)],
+        F.coalesce(F.sum("loadable"), F.lit(0)).alias("missed_rows"))
+
+
+SKIPPED_LINES_SQL = "WITH " + SKIPPED_FILES_CTE + ", " + ROUTED_LINES_SQL + """,
+per_file AS (SELECT file_id, count(*) AS lines, count(*) FILTER (WHERE outcome = 'loaded') AS loadable FROM outcomes GROUP BY 1)
+SELECT feed_id, CAST(discovered_ts AS DATE) AS day, count(*) AS files,
+  CAST(coalesce(sum(lines) FILTER (WHERE reason = 'hidden'), 0) AS BIGINT) AS hidden,
+  CAST(coalesce(sum(lines) FILTER (WHERE reason = 'unmatched'), 0) AS BIGINT) AS unmatched,
+  CAST(coalesce(sum(lines) FILTER (WHERE reason = 'seen_path'), 0) AS BIGINT) AS seen_path,
+  CAST(coalesce(sum(loadable), 0) AS BIGINT) AS missed_rows
+FROM file_reasons LEFT JOIN per_file USING (file_id) WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the files a batch run reads (current content of each
     visible, matching path), blank lines included."""
@@ -287,9 +314,6 @@ FROM read_files r LEFT JOIN per_file p USING (file_id) GROUP BY 1
 """
 
 
-DAY_SECONDS = 86_400
-
-
 def feed_health_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and UTC day of arrival: lines, non-header lines, failed lines,
     refused records and the failure share, to spot a carrier whose feed

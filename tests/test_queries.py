@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from quayside.plans import dead_letters, documents, jobs, landing, lateness, line_checks, reports
+from quayside.plans import dead_letters, documents, jobs, landing, lateness, line_checks, loaded_rows, reports
 from tests.oracle import assert_same
 
 CASES = {
@@ -32,6 +32,8 @@ CASES = {
     "error_rate_by_window": (landing.error_rate_by_window, landing.ERROR_RATE_BY_WINDOW_SQL),
     "status_counts_by_feed_hour": (landing.status_counts_by_feed_hour, landing.OUTCOMES_BY_FEED_HOUR_SQL),
     "top_failing_files": (landing.top_failing_files, landing.TOP_FAILING_FILES_SQL),
+    "stream_skipped_lines": (landing.stream_skipped_lines, landing.SKIPPED_LINES_SQL),
+    "shipment_current_status": (loaded_rows.shipment_current_status, loaded_rows.SHIPMENT_STATUS_SQL),
     "emit_panes": (landing.emit_panes, landing.PANE_LINES_SQL),
     "error_file_manifest": (landing.error_file_manifest, landing.ERROR_FILES_SQL),
     "watch_lines": (landing.watch_lines, landing.FILES_PER_POLL_SQL),
