@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.chunk_dedup import exact_duplicates
+from quayside.llm.decontamination import benchmark_overlap
 from quayside.llm.mixing import mix_sources, words_taken
 from quayside.llm.ngram_join import near_duplicates
 from quayside.llm.packing import pack_documents
@@ -83,3 +84,10 @@ def pages_without_site_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near-duplicates and its number of links."""
     return near_duplicates(table(spark, tables_dir, "documents")).drop("key")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and which items those are."""
+    found = benchmark_overlap(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -1,9 +1,12 @@
-"""Working tables, row keys and distributed running sums."""
+"""Working tables, row keys, and sums, places and digests in the order of a group."""
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,3 +68,53 @@ def running_start(rows: DataFrame, group: str, amount: str, name: str, order: st
             .join(starts, [group, "part"])
             .withColumn(name, F.col("part_start") + F.col("inside"))
             .drop("part", "inside", "part_start"))
+
+
+def placed(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """Saves ``rows`` with their ``place`` in their group, from 0, in ascending ``order``.
+
+    Rows are sorted over all tasks, so a group with most rows spans many: ``part``
+    numbers them and ``row`` ascends over all.  Rows equal in ``order`` may change places.
+    """
+    ordered = saved(rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+                    .select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")))
+    pieces = ordered.groupBy(group, "part").agg(F.min("row").alias("first"), F.count("*").alias("held"))
+    before = F.sum("held").over(Window.partitionBy(group).orderBy("part")) - F.col("held")
+    return (ordered.join(pieces.select(group, "part", (before - F.col("first")).alias("shift")), [group, "part"])
+            .withColumn("place", F.col("row") + F.col("shift")).drop("shift"))
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
+    """Inner join with ``table``, whose ``key`` is unique and whose ``uses`` says how many
+    rows have it.  Keys of over a 1024th of the rows, so at most 1024, are broadcast."""
+    share = (table.agg(F.sum(uses)).first()[0] or 0) / 1024
+    hot = F.broadcast(table.where(F.col(uses) > share))
+    rest = rows.join(hot.select(key), key, "left_anti").join(table.where(F.col(uses) <= share), key)
+    return rows.join(hot, key).unionByName(rest)
+
+
+def digests(rows: DataFrame, group: str, order: list[str], text: str, separator: str) -> DataFrame:
+    """``group, sha256`` of each group's texts, joined in ``order`` (group and text: strings).
+
+    A digest needs its texts one after another, so one task reads a whole group;
+    it streams the rows and never holds them.
+    """
+    def digest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = None, None
+        for frame in frames:
+            done = []
+            for name, part in zip(frame[group], frame[text]):
+                if name != current:
+                    if state:
+                        done.append((current, state.hexdigest()))
+                    current, state = name, hashlib.sha256()
+                else:
+                    state.update(separator.encode())
+                state.update(part.encode())
+            yield pd.DataFrame(done, columns=[group, "sha256"])
+        if state:
+            yield pd.DataFrame([(current, state.hexdigest())], columns=[group, "sha256"])
+
+    share_package(rows.sparkSession)
+    in_order = rows.repartition(group).sortWithinPartitions(group, *order).select(group, text)
+    return in_order.mapInPandas(digest, f"`{group}` string, sha256 string")

@@ -46,19 +46,23 @@ def bit_table(keys: DataFrame, column: str, blocks: int) -> Column:
     return F.split(F.lit(",".join(map(str, table))), ",").cast("array<long>")
 
 
-def prefixes(host: Column, path: Column, lengths: list[int]) -> Column:
-    """Every rule that could fit this URL: the host and its parent domains, each
-    with the path's first characters for every length that rules have."""
-    parts = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(parts)),
-                        lambda first: F.array_join(F.slice(parts, first, F.size(parts)), "."))
+def may_be_in(table: Column, key: Column, blocks: int) -> Column:
+    """False only for keys that are surely not in the filter."""
+    return F.get(table, block_of(key, blocks)).bitwiseAND(bits_of(key)) == bits_of(key)
+
+
+def prefixes(host: Column, path: Column, lengths: list[int], labels: int) -> Column:
+    """Every rule that could fit this URL: the host and its parent domains of at most
+    ``labels`` labels, each with the path's first characters for every length that rules have."""
+    end = F.substring_index(host, ".", -labels)  # a host has few labels, but a bad one may have thousands
+    hosts = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(labels)), lambda count: F.call_function("substring_index", end, F.lit("."), -count)))
     fitting = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda length: length <= F.length(path))
     return F.flatten(F.transform(hosts, lambda domain: F.transform(
         fitting, lambda length: F.concat(domain, F.substring(path, F.lit(1), length)))))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", url_column: str = "url",
-               blocks: int = 4096) -> DataFrame:
+               most_blocks: int = 1 << 20) -> DataFrame:
     """One row per page: ``page_id, host, path, rule, verdict``.
 
     ``rules(rule, verdict)`` are host and path prefixes such as ``example.com/en/``;
@@ -68,20 +72,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", u
     is lower-cased; null URLs and URLs without ``://`` have an empty host and
     path and fit no rule.  Other columns are not read.
 
-    The filter takes ``blocks`` longs whatever the list's length: about one for
-    every six rules keeps false positives, which only cost time, near 1%.
+    The filter has a long for every four rules, which keeps false positives, which
+    only cost time, below 1%, and ``most_blocks`` at most.
     """
     listed = rules.where("rule is not null").groupBy("rule").agg(F.min("verdict").alias("verdict"))
-    lengths = listed.select((F.length("rule") - F.length(F.substring_index("rule", "/", 1))).alias("length")).distinct()
+    host = F.substring_index("rule", "/", 1)
+    lengths = listed.select((F.length("rule") - F.length(host)).alias("length")).distinct()
     lengths = sorted(row["length"] for row in lengths.collect())  # at most one row per possible length of a path
+    shape = listed.agg(F.count("*").alias("rules"), F.max(F.size(F.split(host, r"\."))).alias("labels")).first()
+    blocks, labels = min(most_blocks, 64 + shape["rules"] // 4), shape["labels"] or 1
     table = bit_table(listed, "rule", blocks)
 
-    def may_be_listed(key: Column) -> Column:
-        return F.get(table, block_of(key, blocks)).bitwiseAND(bits_of(key)) == bits_of(key)
-
     urls = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("page_id"),
                         url_host(F.col(url_column)).alias("host"), url_path(F.col(url_column)).alias("path"))
-    possible = urls.withColumn("rule", F.explode_outer(F.filter(prefixes(F.col("host"), F.col("path"), lengths), may_be_listed)))
+    possible = urls.withColumn("rule", F.explode_outer(F.filter(
+        prefixes(F.col("host"), F.col("path"), lengths, labels), lambda key: may_be_in(table, key, blocks))))
     judged = possible.join(listed, "rule", "left").withColumn("fits", F.when(F.isnotnull("verdict"), F.struct(F.length("rule"), "rule", "verdict")))
     return (judged.groupBy("row", "page_id", "host", "path").agg(F.max("fits").alias("fits"))
             .select("page_id", "host", "path", "fits.rule", F.coalesce("fits.verdict", F.lit("allow")).alias("verdict")))
