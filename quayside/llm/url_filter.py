@@ -48,7 +48,7 @@ def bit_table(keys: DataFrame, column: str, blocks: int) -> Column:
 
 def may_be_in(table: Column, key: Column, blocks: int) -> Column:
     """False only for keys that are surely not in the filter."""
-    return F.get(table, block_of(key, blocks)).bitwiseAND(bits_of(key)) == bits_of(key)
+    return F.bitwise_not(F.get(table, block_of(key, blocks))).bitwiseAND(bits_of(key)) == 0
 
 
 def prefixes(host: Column, path: Column, lengths: list[int], labels: int) -> Column:
