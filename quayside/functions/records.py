@@ -38,7 +38,7 @@ REFUSED_RECORD_JSON = (
     "^" + _WS + r"\{" + _WS
     + '"(event_date|payload)"' + _WS + ":" + _WS + _JSON_STR + _WS + "," + _WS
     + '"(event_date|payload)"' + _WS + ":" + _WS + _JSON_STR + _WS
-    + r"\}" + _WS + "$"
+    + r"\}" + _WS + r"\z"
 )
 
 REFUSED_RECORD_SCHEMA = "event_date STRING, payload STRING"

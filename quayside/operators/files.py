@@ -42,16 +42,18 @@ def last_per_path(files: DataFrame) -> DataFrame:
     return last.select(F.col("k.file_id").alias("file_id"))
 
 
+def name_reason(path: str, pattern: str = LANDING_PATTERN) -> F.Column:
+    """``hidden`` or ``unmatched`` for a path that no job reads, else null."""
+    return (F.when(is_hidden_name(path), F.lit(HIDDEN))
+            .when(~F.col(path).rlike(glob_to_regex(pattern)), F.lit(UNMATCHED)))
+
+
 def with_skip_reason(files: DataFrame, pattern: str = LANDING_PATTERN) -> DataFrame:
     """Add ``skip_reason``: the first of hidden, unmatched and seen_path that
     holds for the streaming ingest, else null (the file is read)."""
     firsts = first_per_path(files).withColumn("_first", F.lit(True))
     marked = files.join(firsts, "file_id", "left")
-    reason = (
-        F.when(is_hidden_name("file_path"), F.lit(HIDDEN))
-        .when(~F.col("file_path").rlike(glob_to_regex(pattern)), F.lit(UNMATCHED))
-        .when(F.col("_first").isNull(), F.lit(SEEN_PATH))
-    )
+    reason = F.coalesce(name_reason("file_path", pattern), F.when(F.col("_first").isNull(), F.lit(SEEN_PATH)))
     return marked.withColumn("skip_reason", reason).drop("_first")
 
 

@@ -34,10 +34,14 @@ DESTINATION_SCHEMA = T.StructType([
 ])
 
 
+def text_type(data_type: T.DataType) -> bool:
+    return isinstance(data_type, (T.StringType, T.CharType, T.VarcharType))
+
+
 def typed_value(text: Column, data_type: T.DataType) -> Column:
     """The value a column of ``data_type`` stores for ``text`` (null text is
     stored as null; text the type cannot represent gives null too)."""
-    if isinstance(data_type, T.StringType):
+    if text_type(data_type):
         return text
     if isinstance(data_type, T.TimestampType):
         return warehouse_timestamp(text)
@@ -45,7 +49,11 @@ def typed_value(text: Column, data_type: T.DataType) -> Column:
 
 
 def refusal(text: Column, value: Column, data_type: T.DataType) -> Column:
-    """Why the column refuses ``text`` given the stored ``value``."""
+    """Why the column refuses ``text`` given the stored ``value``.  Text longer than
+    declared is refused, never cut, trailing spaces included."""
+    if isinstance(data_type, (T.CharType, T.VarcharType)):
+        return F.when(F.char_length(text) > data_type.length, F.concat(
+            F.lit("Value has "), F.char_length(text).cast("string"), F.lit(" characters; " + data_type.simpleString() + " takes fewer")))
     if isinstance(data_type, T.StringType):
         return F.lit(None).cast("string")
     if isinstance(data_type, T.TimestampType):
@@ -83,7 +91,7 @@ def check_against_table(df: DataFrame, schema: T.StructType = DESTINATION_SCHEMA
                                                      F.lit("missing required field: " + f.name)))
             problems.append(problem)
         else:
-            value = F.lit(None).cast(f.dataType)
+            value = F.lit(None).cast("string" if text_type(f.dataType) else f.dataType)
             if f.name in required or not f.nullable:
                 problems.append(F.lit("missing required field: " + f.name))
         struct_fields.append(value.alias(f.name))

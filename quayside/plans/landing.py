@@ -274,12 +274,11 @@ def _read_files_with_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read.select("file_id", poll_start("discovered_ts").alias("poll_start"))
 
 
-def watch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each file the stream reads, its poll slot and its line count."""
-    read = _read_files_with_poll(spark, tables_dir)
-    counts = tables.feed_lines(spark, tables_dir, "file_id").groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
-    return read.join(counts, "file_id", "left").select(
-        "file_id", "poll_start", F.coalesce("lines", F.lit(0)).alias("lines"))
+def lines_per_file(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each file that the stream reads, its poll slot and its line count; ``files`` are the rows of a ``FileIndex``."""
+    counts = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+    return files.filter(F.col("skip_reason").isNull()).join(counts, "file_id", "left").select(
+        "file_id", poll_start("discovered_ts").alias("poll_start"), F.coalesce("lines", F.lit(0)).alias("lines"))
 
 
 FILES_PER_POLL_SQL = "WITH " + SKIPPED_FILES_CTE + """

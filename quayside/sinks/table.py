@@ -74,10 +74,14 @@ def is_replay_safe(spark: SparkSession, table_name: str) -> bool:
 
 
 def record_schema(spark: SparkSession, table_name: str) -> StructType:
-    """Columns that the table takes from records: all but its batch partitions."""
+    """Columns that the table takes from records, as declared: all but its batch partitions.
+
+    ``DESCRIBE`` tells the length of ``VARCHAR(n)`` and ``CHAR(n)``, which the catalog's columns leave out.
+    """
     require_table(spark, table_name)
     ours = BATCH_PARTITION if is_replay_safe(spark, table_name) else ()
-    return StructType([StructField(c.name, DataType.fromDDL(c.dataType), c.nullable)
+    declared = {row.col_name: row.data_type for row in reversed(spark.sql(f"DESCRIBE TABLE {table_name}").collect())}
+    return StructType([StructField(c.name, DataType.fromDDL(declared[c.name]), c.nullable)
                        for c in spark.catalog.listColumns(table_name) if c.name not in ours])
 
 
@@ -85,15 +89,15 @@ def write_batch(df: DataFrame, table_name: str, stream_id: str, batch_id: int) -
     """Write one micro-batch's rows.
 
     On a replay-safe table the batch replaces its own ``(stream_id,
-    batch_id)`` partition and touches no other; on any other table it is a
-    plain append (at-least-once).
+    batch_id)`` partition, also when it has no rows, and touches no other; on any
+    other table it is a plain append (at-least-once).
     """
     spark = df.sparkSession
     columns = require_table(spark, table_name)
     if is_replay_safe(spark, table_name):
-        tagged = df.withColumn("stream_id", F.lit(stream_id)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        with dynamic_partition_overwrite(spark):
-            in_table_order(tagged, columns).write.insertInto(table_name, overwrite=True)
+        rows = in_table_order(df, [c for c in columns if c not in BATCH_PARTITION])
+        spark.sql(f"INSERT OVERWRITE TABLE {table_name} PARTITION (stream_id = :stream_id, batch_id = {int(batch_id)}) "
+                  "SELECT * FROM {rows}", args={"stream_id": stream_id}, rows=rows)
     else:
         in_table_order(df, columns).write.insertInto(table_name)
 

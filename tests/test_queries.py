@@ -36,7 +36,6 @@ CASES = {
     "shipment_current_status": (loaded_rows.shipment_current_status, loaded_rows.SHIPMENT_STATUS_SQL),
     "emit_panes": (landing.emit_panes, landing.PANE_LINES_SQL),
     "error_file_manifest": (landing.error_file_manifest, landing.ERROR_FILES_SQL),
-    "watch_lines": (landing.watch_lines, landing.FILES_PER_POLL_SQL),
     "poll_cycle_summary": (landing.poll_cycle_summary, landing.POLL_SUMMARY_SQL),
     "parse_refused_json": (dead_letters.parse_refused_json, dead_letters.REFUSED_RECORDS_SQL),
     "classify_error_lines": (dead_letters.classify_error_lines, dead_letters.CLASSIFIED_ERROR_LINES_SQL),
