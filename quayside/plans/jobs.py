@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from quayside.functions.paths import LANDING_PATTERN, is_hidden_name
 from quayside.functions.slots import arrival_time, poll_start
 from quayside.operators import files as file_ops
+from quayside.operators.repairs import repair_lines
 from quayside.operators.routing import VALID
 from quayside.operators.sink_checks import ERROR_OUTCOMES, LOADED, SINK_REJECTED
 from quayside.plans.classified import ROUTED_LINES_SQL, classify, classified_lines
@@ -133,6 +134,23 @@ def reprocess_dead_letters(spark: SparkSession, tables_dir: str, table_name: str
     return LoadResult(table_name, error_dir)
 
 
+def repair_dead_letters(spark: SparkSession, tables_dir: str, table_name: str, error_dir: str,
+                        run_id: str | None = None) -> DataFrame:
+    """Load old dead-letter lines that can be repaired without loss and write the rest to new
+    error files, by their old window; old files are only read.  Returns the repaired
+    lines: ``error_file, line, event_date, payload``."""
+    stream_id = run_name("repair", run_id)
+    require_table(spark, table_name)
+    checkpoint_root(spark)
+    lines = repair_lines(tables.error_lines(spark, tables_dir, "error_file", "window_start", "line")).checkpoint()
+    repaired = lines.filter(F.col("event_date").isNotNull())
+    write_batch(repaired.select("event_date", "payload"), table_name, stream_id, 0)
+    rest = lines.filter(F.col("event_date").isNull()).select(
+        "line", F.col("window_start").alias("arrival"), pane_name(F.lit(stream_id), F.lit(0)).alias("pane"))
+    write_windowed_text(rest, error_dir, "arrival", ("pane",), plan=plan_files(rest, "arrival", ("pane",)))
+    return repaired.select("error_file", "line", "event_date", "payload")
+
+
 def poll_batches(spark: SparkSession, tables_dir: str, schema: StructType) -> DataFrame:
     """Accepted rows of every landed line with ``batch_id``: the rank of its
     file's poll among the polls that have accepted rows (0-based, in time
@@ -189,8 +207,7 @@ SELECT window_start, error_line AS line FROM arrivals WHERE error_line IS NOT NU
 # DuckDB form of the glob rule: '*' is any run of characters except '/'.
 GLOB_REGEX_SQL = "'^' || replace(regexp_replace(file_pattern, '([.^$|?+()\\[\\]{}\\\\])', '\\\\\\1', 'g'), '*', '[^/]*') || '$'"
 
-FEED_REPORT_SQL = "WITH " + ROUTED_LINES_SQL + """,
-ranked AS (
+FEED_FILES_SQL = """ranked AS (
   SELECT f.*, row_number() OVER (PARTITION BY file_path ORDER BY discovered_ts, file_id) AS path_rank
   FROM delivered_files f
 ),
@@ -198,7 +215,9 @@ feed_files AS (
   SELECT r.file_id, c.feed_id FROM ranked r JOIN feeds c
     ON regexp_full_match(r.file_path, """ + GLOB_REGEX_SQL + """)
   WHERE r.path_rank = 1 AND NOT regexp_matches(regexp_extract(r.file_path, '([^/]*)$', 1), '^[_.]')
-),
+)"""
+
+FEED_REPORT_SQL = "WITH " + ROUTED_LINES_SQL + ", " + FEED_FILES_SQL + """,
 per_feed AS (
   SELECT ff.feed_id, count(*) FILTER (WHERE o.outcome = 'loaded') AS loaded_rows,
          count(*) FILTER (WHERE o.outcome IN ('field_count', 'bad_timestamp', 'sink_rejected')) AS error_lines
@@ -253,6 +272,15 @@ def load_feeds(lines: DataFrame, jobs: list[FeedJob], schema: StructType, run_id
     return {row.feed_id: (row.loaded_rows, row.error_lines) for row in counts}
 
 
+def feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_id, feed_id, discovered_ts`` of the files that each feed's job reads."""
+    listing = tables.delivered_files(spark, tables_dir, "file_id", "file_path", "discovered_ts")
+    firsts = file_ops.first_per_path(listing)
+    visible = listing.filter(~is_hidden_name("file_path")).join(firsts, "file_id", "left_semi")
+    patterns = tables.feeds(spark, tables_dir, "feed_id", "file_pattern")
+    return file_ops.match_patterns(visible, patterns).select("file_id", "feed_id", "discovered_ts")
+
+
 def ingest_feeds(spark: SparkSession, tables_dir: str, error_root: str = "",
                  table_names: dict[str, str] | None = None, run_id: str | None = None) -> DataFrame:
     """Run every feed's ingest as a batch and report, per feed, the rows
@@ -268,13 +296,8 @@ def ingest_feeds(spark: SparkSession, tables_dir: str, error_root: str = "",
     for job in jobs:
         by_schema.setdefault(record_schema(spark, job.table_name), []).append(job)
     config = tables.feeds(spark, tables_dir, "feed_id", "file_pattern", "table_name")
-    listing = tables.delivered_files(spark, tables_dir, "file_id", "file_path", "discovered_ts")
-    firsts = file_ops.first_per_path(listing)
-    visible = listing.filter(~is_hidden_name("file_path")).join(firsts, "file_id", "left_semi")
-    feed_files = file_ops.match_patterns(visible, config.select("feed_id", "file_pattern")).select(
-        "file_id", "feed_id", "discovered_ts")
     lines = tables.feed_lines(spark, tables_dir, "file_id", "line_no", "arrival_ts", "line")
-    joined = lines.join(feed_files, "file_id").withColumn("arrival", arrival_time("arrival_ts", "discovered_ts"))
+    joined = lines.join(feed_files(spark, tables_dir), "file_id").withColumn("arrival", arrival_time("arrival_ts", "discovered_ts"))
     by_feed: dict[int, tuple[int, int]] = {}
     for schema, group in by_schema.items():
         by_feed |= load_feeds(joined, group, schema, run_id)
