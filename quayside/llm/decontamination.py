@@ -15,14 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import look_up, numbered, saved
-from quayside.llm.url_filter import bit_table, may_be_in
+from quayside.llm.url_filter import MOST_BLOCKS, bit_table, may_be_in
 
 #: Digits, letters a to z and every character beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Words in the runs that are hashed.
 RUN = 5
-#: Most 64-bit words of the filter that is sent with the plan.
-MOST_BLOCKS = 1 << 20
 
 
 def with_value(value: Column, body: Callable[[Column], Column]) -> Column:

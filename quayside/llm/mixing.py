@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import WORD, content_key, numbered, running_start, share_package
+from quayside.llm.tables import WORD, content_key, running_start, saved, share_package
 
 
 def repeating_weights(place: int) -> int:
@@ -147,14 +147,19 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     more than that times its own.  Words are what white space parts; null,
     empty and blank texts have none, are never taken and keep a target of
     their source.  Repeated rows count as documents of their own.  The same
-    input and ``seed`` give the same mix.  One row per source is held by the driver.
+    rows and ``seed`` give the same mix, however they are partitioned.  One row per source is held by the driver.
     """
     spark = docs.sparkSession
     share_package(spark)
-    documents = numbered(docs.select(
+    facts = ["doc_id", "key", "source", "size"]
+    documents = docs.select(
         F.col(id_column).alias("doc_id"), content_key(id_column, text_column).alias("key"),
         F.col(source_column).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+        F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    # Rows are named for their content, repeated ones numbered, so that any partitioning gives the same mix.
+    documents = saved(documents.groupBy(*facts).agg(F.count("*").alias("copies"))
+                      .select(*facts, F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+                      .select(*facts, F.struct("key", "doc_id", "source", "copy").alias("row")))
     sources = sorted(documents.groupBy("source").agg(F.sum("size").alias("size")).collect(),
                      key=lambda row: (row["source"] is None, row["source"] or ""))
     sizes = [row["size"] for row in sources]
@@ -174,7 +179,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
            .withColumn("start", F.greatest(F.col("block") * block, "first") - F.col("first"))
            .withColumn("words", F.least((F.col("block") + 1) * block, last) - F.col("first") - F.col("start")))
     pieces = filled_slots(draws(spark, plan), plan).join(
-        cut.select("place", "block", "row", "start", "words"), ["place", "block"])
+        cut.select("place", "block", "row", "start", "words").hint("merge"), ["place", "block"])  # both grow with the corpus
     return Mix(documents, pieces.select("shard", "order", "epoch", "row", "start", "words"))
 
 

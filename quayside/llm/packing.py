@@ -1,7 +1,8 @@
 """Packing documents into training sequences beside lexically similar ones.
 
-Documents are dealt over shards of a bounded number.  Each shard keeps a BM25
-inverted index of the documents' ends that do not fill a sequence alone.  A seed
+Documents are sorted by the smallest hashes of their token runs, so similar ones stand
+near each other wherever they came from, and cut into shards of a bounded number.
+Each shard keeps a BM25 inverted index of its whole documents.  A seed
 opens a sequence and its best-scoring unused neighbours fill it; the last one
 is cut where the sequence is full, and its rest is the next seed.
 """
@@ -19,10 +20,15 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import share_package
+from quayside.llm.ngrams import mixed
+from quayside.llm.tables import numbered, share_package
 
 #: How the byte-level vocabulary parts text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Tokens in the runs by which documents are sorted; shorter ones are so common that they tell little.
+RUN = 4
+#: Strings that stand for one id of their own.
+SPECIAL = {"<|endoftext|>": 50256}
 
 
 @cache
@@ -30,7 +36,7 @@ def encoder(ranks_file: str) -> tiktoken.Encoding:
     """The byte-level encoding of a file with one base64 token and its id a line."""
     ranks = {base64.b64decode(token): int(rank)
              for token, rank in map(bytes.split, Path(ranks_file).read_bytes().splitlines())}
-    return tiktoken.Encoding(Path(ranks_file).stem, pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(Path(ranks_file).stem, pat_str=PIECES, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 class Bm25:
@@ -43,8 +49,10 @@ class Bm25:
         np.add.at(counts, (places, np.repeat(np.arange(len(texts)), lengths)), 1)
         holders = (counts > 0).sum(axis=1)
         rarity = np.log1p((len(texts) - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-        norm = (k1 * (1 - b + b * lengths / lengths.mean())).astype(np.float32)
-        self.weights = rarity[:, None] * counts * (k1 + 1) / (counts + norm)
+        whole = counts + (k1 * (1 - b + b * lengths / lengths.mean())).astype(np.float32)
+        counts *= rarity[:, None] * np.float32(k1 + 1)
+        counts /= whole
+        self.weights = counts
         ends = np.cumsum(lengths)
         self.terms = [np.unique(places[end - length:end]) for end, length in zip(ends, lengths)]
 
@@ -53,9 +61,19 @@ class Bm25:
         return np.argsort(-self.weights[self.terms[text]].sum(axis=0), kind="stable")
 
 
-def filled_windows(texts: list[np.ndarray], window: int) -> Iterator[list[tuple[int, int, int]]]:
-    """Sequences as lists of ``(text, start, length)``; all but the last are full."""
-    index, unused, start = Bm25(texts), np.ones(len(texts), bool), np.zeros(len(texts), np.int64)
+def similarity_keys(ids: np.ndarray) -> tuple[int, int]:
+    """The smallest of two hashes over the document's runs of tokens.  Documents share one with a
+    chance equal to the part of their runs that they share."""
+    length = min(RUN, len(ids))
+    runs = np.zeros(len(ids) - length + 1, np.uint64)
+    for k in range(length):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + ids[k:k + len(runs)]
+    return tuple(int(mixed(runs + np.uint64(seed)).min().view(np.int64)) for seed in (1, 1 << 20))
+
+
+def filled_windows(texts: list[np.ndarray], done: list[int], window: int) -> Iterator[list[tuple[int, int, int]]]:
+    """Sequences as lists of ``(text, start, length)`` of what follows the first ``done`` ids of each text; all but the last are full."""
+    index, unused, start = Bm25(texts), np.ones(len(texts), bool), np.array(done, np.int64)
     seed = 0
     while True:
         pieces, space, rest = [], window, None
@@ -78,6 +96,17 @@ def filled_windows(texts: list[np.ndarray], window: int) -> Iterator[list[tuple[
         seed = int(np.argmax(unused)) if rest is None else rest
 
 
+def shard_sequences(ids: list[np.ndarray], window: int) -> list[list[tuple[int, int, int]]]:
+    """The sequences of one shard: long documents fill some alone, their ends and all others share the rest."""
+    whole = [len(x) - len(x) % window for x in ids]
+    sequences = [[(k, start, window)] for k, end in enumerate(whole) for start in range(0, end, window)]
+    open_ = [k for k, end in enumerate(whole) if end < len(ids[k])]
+    if open_:
+        for pieces in filled_windows([ids[k] for k in open_], [whole[k] for k in open_], window):
+            sequences.append([(open_[text], start, length) for text, start, length in pieces])
+    return sequences
+
+
 def pack_documents(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_column: str = "text",
                    window: int = 2048, end_id: int = 1, docs_per_shard: int = 512) -> DataFrame:
     """One row per piece: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
@@ -85,42 +114,44 @@ def pack_documents(docs: DataFrame, ranks_file: str, id_column: str = "doc_id",
     A document's tokens and the closing ``end_id`` lie in exactly one piece
     each; ``start`` counts its tokens before the piece and ``offset`` those of the
     sequence.  ``ids`` holds little-endian unsigned 32-bit ids.  Every sequence
-    has ``window`` tokens but for one shorter one per shard of about
+    has ``window`` tokens but for one shorter one per shard of at most
     ``docs_per_shard`` documents.  Null texts count as empty: a piece of the
     closing id alone.  Repeated rows are packed as often as they stand there.
-    Strings that name special tokens are ordinary text.
+    A string that names a special token becomes that token.
 
     ``ranks_file`` must be readable on every worker.
     """
     share_package(docs.sparkSession)
-    shards = max(1, -(-docs.count() // docs_per_shard))
+    columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = encoder(ranks_file)
         for frame in frames:
-            frame["ids"] = [np.append(encoding.encode_to_numpy(text), end_id).astype("<u4").tobytes() for text in frame.pop("text")]
+            ids = [np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4") for text in frame.pop("text")]
+            frame["key"], frame["other_key"] = zip(*map(similarity_keys, ids)) if ids else ((), ())
+            frame["ids"] = [x.tobytes() for x in ids]
             yield frame
 
-    def pack(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        names, ids = frame["doc_id"].to_numpy(), [np.frombuffer(x, "<u4") for x in frame["ids"]]
-        whole = [len(x) - len(x) % window for x in ids]
-        sequences = [[(k, start, window)] for k, end in enumerate(whole) for start in range(0, end, window)]
-        open_ = [k for k, end in enumerate(whole) if end < len(ids[k])]
-        if open_:
-            for pieces in filled_windows([ids[k][whole[k]:] for k in open_], window):
-                sequences.append([(open_[text], whole[open_[text]] + start, length) for text, start, length in pieces])
-        rows = []
-        for number, pieces in enumerate(sequences):
-            offset = 0
-            for k, start, length in pieces:
-                rows.append((names[k], start, length, ids[k][start:start + length].tobytes(), len(ids[k]),
-                             (int(key[0]) << 32) + number, offset))
-                offset += length
-        return pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = 0
+        for frame in frames:
+            for first in range(0, len(frame), docs_per_shard):
+                shard = frame.iloc[first:first + docs_per_shard]
+                names, part = shard["doc_id"].to_numpy(), int(shard["part"].iloc[0])
+                ids, rows = [np.frombuffer(x, "<u4") for x in shard["ids"]], []
+                for pieces in shard_sequences(ids, window):
+                    offset = 0
+                    for k, start, length in pieces:
+                        rows.append((names[k], start, length, ids[k][start:start + length].tobytes(), len(ids[k]), (part << 32) + number, offset))
+                        offset += length
+                    number += 1
+                yield pd.DataFrame(rows, columns=columns)
 
     # Ids travel as text: pandas would round long ones that stand beside nulls.
-    texts = docs.select(F.pmod(F.xxhash64(id_column, text_column), F.lit(shards)).alias("shard"),
-                        F.col(id_column).cast("string").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    packed = texts.mapInPandas(encode, "shard long, doc_id string, ids binary").groupBy("shard").applyInPandas(
+    texts = docs.select(F.col(id_column).cast("string").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    encoded = numbered(texts.mapInPandas(encode, "doc_id string, key long, other_key long, ids binary"))
+    order = ["key", "other_key", "row"]  # the row parts a large group of copies
+    in_order = encoded.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids", F.spark_partition_id().alias("part"))
+    packed = in_order.mapInPandas(
         pack, "doc_id string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     return packed.withColumn("doc_id", F.col("doc_id").cast(docs.schema[id_column].dataType))

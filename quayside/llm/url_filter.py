@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 #: Bits a rule sets inside its 64-bit block.
 PROBES = 4
+#: Most 64-bit words of a filter, which travels with the plan.
+MOST_BLOCKS = 1 << 20
 
 
 def url_host(url: Column) -> Column:
@@ -62,7 +64,7 @@ def prefixes(host: Column, path: Column, lengths: list[int], labels: int) -> Col
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", url_column: str = "url",
-               most_blocks: int = 1 << 20) -> DataFrame:
+               blocks: int | None = None) -> DataFrame:
     """One row per page: ``page_id, host, path, rule, verdict``.
 
     ``rules(rule, verdict)`` are host and path prefixes such as ``example.com/en/``;
@@ -72,15 +74,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", u
     is lower-cased; null URLs and URLs without ``://`` have an empty host and
     path and fit no rule.  Other columns are not read.
 
-    The filter has a long for every four rules, which keeps false positives, which
-    only cost time, below 1%, and ``most_blocks`` at most.
+    The filter has ``blocks`` longs: by default one for every four rules, which keeps false
+    positives, which only cost time, below 1%, and a million at most.
     """
     listed = rules.where("rule is not null").groupBy("rule").agg(F.min("verdict").alias("verdict"))
     host = F.substring_index("rule", "/", 1)
     lengths = listed.select((F.length("rule") - F.length(host)).alias("length")).distinct()
     lengths = sorted(row["length"] for row in lengths.collect())  # at most one row per possible length of a path
     shape = listed.agg(F.count("*").alias("rules"), F.max(F.size(F.split(host, r"\."))).alias("labels")).first()
-    blocks, labels = min(most_blocks, 64 + shape["rules"] // 4), shape["labels"] or 1
+    blocks, labels = blocks or min(MOST_BLOCKS, 64 + shape["rules"] // 4), shape["labels"] or 1
     table = bit_table(listed, "rule", blocks)
 
     urls = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("page_id"),

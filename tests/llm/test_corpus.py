@@ -68,9 +68,15 @@ def test_mixed_documents_hold_the_words_taken(spark, documents):
     assert {k: v for k, v in taken.items() if v} == dict(words)
 
 
+def test_the_mix_does_not_depend_on_partitions(spark, documents):
+    def rows(docs):
+        return Counter(map(tuple, words_taken(mix_sources(docs)).collect()))
+
+    assert rows(documents.repartition(7)) == rows(documents.orderBy("text").coalesce(2))
+
+
 def test_packed_ids_are_the_documents_tokens(spark, documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = pack_documents(documents, byte_ranks(), docs_per_shard=100).collect()
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for piece in pieces:
@@ -89,6 +95,18 @@ def test_packed_ids_are_the_documents_tokens(spark, documents):
     assert max(lengths) == 2048 and sum(length < 2048 for length in lengths) <= 4
 
 
+def test_a_similar_document_is_found_wherever_it_lies(spark):
+    def text(seed):
+        return random.Random(seed).choices([f"w{k}" for k in range(3000)], k=100)
+
+    pairs = [(k, " ".join(text(k % 2000)[:90] + text(k + 9000)[:10])) for k in range(4000)]  # k and k + 2000 share nine tenths
+    pieces = pack_documents(spark.createDataFrame(pairs, "doc_id long, text string"), byte_ranks(), window=800, docs_per_shard=100).collect()
+    where = defaultdict(set)
+    for piece in pieces:
+        where[piece.doc_id].add(piece.sequence_id)
+    assert np.mean([bool(where[k] & where[k + 2000]) for k in range(2000)]) > 0.5  # dealt at random: 0.02
+
+
 def test_similar_documents_share_a_sequence(spark):
     rows = [(k, " ".join(random.Random(k).choices([f"{'red' if k % 2 else 'blue'}{w}" for w in range(50)], k=60))) for k in range(40)]
     pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), byte_ranks(), window=600).collect()
@@ -112,6 +130,23 @@ def test_shards_are_even_and_numbered(spark, documents):
     assert by_bytes == 6 and shard_documents(documents.limit(0), 6).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    draw = random.Random(6)
+    texts = ["x" * 4000] + [f"{k} " * draw.randrange(1, 300) for k in range(400)]
+    copies = [100] + [1 if k > 30 else draw.randrange(2, 40) for k in range(400)]
+    rows = [(text, "en", "a") for text, n in zip(texts, copies) for _ in range(n)]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    found = shard_documents(docs, 8).join(docs, "doc_id").select("shard", "text", "size").collect()
+    shards, size = defaultdict(set), Counter()
+    for row in found:
+        shards[row.text].add(row.shard)
+        size[row.shard] += row.size
+    mean = sum(size.values()) / 8
+    total = {text: n * (len(text) + 8) for text, n in zip(texts, copies)}
+    assert all(len(shards[text]) == 1 for text in texts if total[text] <= mean)
+    assert len(found) == len(rows) and all(abs(held - mean) < 0.1 * mean for held in size.values())
+
+
 def test_quality_on_documents_not_labelled(spark):
     draw = random.Random(4)
     good = [" ".join(f"word{draw.randrange(300)}" for _ in range(80)) for _ in range(300)]
