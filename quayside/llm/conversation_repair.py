@@ -271,18 +271,28 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
 def edited_places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row for each turn after the edits: its place, the place it had, and its role if that is new."""
     for frame in frames:
+        found, held = [], 0
         for name, edits in zip(frame["conv_id"], frame["edits"]):
             letters = np.frombuffer(edits.encode(), "S1")
             source = np.cumsum(letters != b"I") - 1
             stays = letters != b"D"
             letters, source = letters[stays], source[stays]
             place = np.arange(len(letters))
-            role = np.where((place - len(letters) % 2) % 2, "assistant", "user").astype(object)  # an odd one is a system prompt
-            role[letters == b"K"] = None
-            for start in range(0, len(letters), 100_000):
-                part = slice(start, start + 100_000)
-                yield pd.DataFrame({"conv_id": name, "place": place[part], "source": np.where(letters == b"I", -1, source)[part],
-                                    "new_role": role[part], "edit": letters[part].astype(str)})
+            roles = np.where((place - len(letters) % 2) % 2, "assistant", "user")  # an odd one is a system prompt
+            found.append((np.full(len(letters), name, object), place, np.where(letters == b"I", -1, source), roles, letters))
+            held += len(letters)
+            if held > 100_000:
+                yield from as_frames(found)
+                found, held = [], 0
+        yield from as_frames(found)
+
+
+def as_frames(found: list[tuple[np.ndarray, ...]], rows: int = 100_000) -> Iterator[pd.DataFrame]:
+    if found:
+        name, place, source, roles, letters = map(np.concatenate, zip(*found))
+        for part in (slice(start, start + rows) for start in range(0, len(name), rows)):
+            yield pd.DataFrame({"conv_id": name[part], "place": place[part], "source": source[part],
+                                "new_role": np.where(letters[part] == b"K", None, roles[part].astype(object)), "edit": letters[part].astype(str)})
 
 
 def repaired_turns(turns: DataFrame, marked: DataFrame, edits: DataFrame) -> DataFrame:
