@@ -231,7 +231,8 @@ def cheapest_edits(marked: DataFrame) -> DataFrame:
         "conv_id", "part", "row", F.coalesce("split", F.lit(False)).alias("split"), "initial",
         F.coalesce(F.col("fault").isin("blank", "duplicate"), F.lit(False)).alias("must_go"),
         F.coalesce(F.col("fault") == "truncated", F.lit(False)).alias("truncated"))
-    pieces = saved(ready.repartition("part").sortWithinPartitions("row").mapInPandas(search_pieces, PIECES))
+    tasks = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes, but much work
+    pieces = saved(ready.repartition(tasks, "part").sortWithinPartitions("row").mapInPandas(search_pieces, PIECES))
     joined = pieces.where("split").groupBy("conv_id").applyInPandas(
         join_pieces, "conv_id string, edits string, cost long, illegal long")
     return saved(pieces.where("not split").select("conv_id", "edits", "cost", "illegal").unionByName(joined))

@@ -76,7 +76,8 @@ def placed(rows: DataFrame, group: str, *order: str) -> DataFrame:
     Rows are sorted over all tasks, so a group with most rows spans many: ``part``
     numbers them and ``row`` ascends over all.  Rows equal in ``order`` may change places.
     """
-    ordered = saved(rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small rows may be much work
+    ordered = saved(rows.repartitionByRange(tasks, group, *order).sortWithinPartitions(group, *order)
                     .select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")))
     pieces = ordered.groupBy(group, "part").agg(F.min("row").alias("first"), F.count("*").alias("held"))
     before = F.sum("held").over(Window.partitionBy(group).orderBy("part")) - F.col("held")
