@@ -127,9 +127,10 @@ def pack_documents(docs: DataFrame, ranks_file: str, id_column: str = "doc_id",
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = encoder(ranks_file)
         for frame in frames:
-            ids = [np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4") for text in frame.pop("text")]
+            width = 2 if max(encoding.n_vocab, end_id + 1) <= 1 << 16 else 4  # bytes of an id on its way
+            ids = [np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype(f"<u{width}") for text in frame.pop("text")]
             frame["key"], frame["other_key"] = zip(*map(similarity_keys, ids)) if ids else ((), ())
-            frame["ids"] = [x.tobytes() for x in ids]
+            frame["width"], frame["ids"] = width, [x.tobytes() for x in ids]
             yield frame
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,7 +139,8 @@ def pack_documents(docs: DataFrame, ranks_file: str, id_column: str = "doc_id",
             for first in range(0, len(frame), docs_per_shard):
                 shard = frame.iloc[first:first + docs_per_shard]
                 names, part = shard["doc_id"].to_numpy(), int(shard["part"].iloc[0])
-                ids, rows = [np.frombuffer(x, "<u4") for x in shard["ids"]], []
+                ids = [np.frombuffer(x, f"<u{width}").astype("<u4") for x, width in zip(shard["ids"], shard["width"])]
+                rows = []
                 for pieces in shard_sequences(ids, window):
                     offset = 0
                     for k, start, length in pieces:
@@ -149,9 +151,9 @@ def pack_documents(docs: DataFrame, ranks_file: str, id_column: str = "doc_id",
 
     # Ids travel as text: pandas would round long ones that stand beside nulls.
     texts = docs.select(F.col(id_column).cast("string").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    encoded = numbered(texts.mapInPandas(encode, "doc_id string, key long, other_key long, ids binary"))
+    encoded = numbered(texts.mapInPandas(encode, "doc_id string, key long, other_key long, width int, ids binary"))
     order = ["key", "other_key", "row"]  # the row parts a large group of copies
-    in_order = encoded.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids", F.spark_partition_id().alias("part"))
+    in_order = encoded.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "width", "ids", F.spark_partition_id().alias("part"))
     packed = in_order.mapInPandas(
         pack, "doc_id string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     return packed.withColumn("doc_id", F.col("doc_id").cast(docs.schema[id_column].dataType))
