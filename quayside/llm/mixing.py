@@ -124,7 +124,8 @@ def filled_slots(drawn: DataFrame, plan: Plan) -> DataFrame:
                 order = np.random.default_rng([plan.seed, shard, drawn_place]).permutation(taken) / taken
                 yield pd.DataFrame({"shard": shard, "order": order, "place": place, "epoch": epoch, "block": block})
 
-    return drawn.mapInPandas(fill, "shard long, order double, place int, epoch int, block long")
+    tasks = int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few draws make many slots
+    return drawn.repartition(tasks, "shard").mapInPandas(fill, "shard long, order double, place int, epoch int, block long")
 
 
 @dataclass(frozen=True)
