@@ -44,8 +44,10 @@ class Bm25:
 
     def __init__(self, texts: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
         lengths = np.array([len(text) for text in texts])
-        terms, places = np.unique(np.concatenate(texts), return_inverse=True)
-        counts = np.zeros((len(terms), len(texts)), np.float32)
+        ids = np.concatenate(texts)
+        known = np.bincount(ids) > 0
+        places = (np.cumsum(known) - 1)[ids]
+        counts = np.zeros((int(known.sum()), len(texts)), np.float32)
         np.add.at(counts, (places, np.repeat(np.arange(len(texts)), lengths)), 1)
         holders = (counts > 0).sum(axis=1)
         rarity = np.log1p((len(texts) - holders + 0.5) / (holders + 0.5)).astype(np.float32)
@@ -54,11 +56,11 @@ class Bm25:
         counts /= whole
         self.weights = counts
         ends = np.cumsum(lengths)
-        self.terms = [np.unique(places[end - length:end]) for end, length in zip(ends, lengths)]
+        self.terms = [places[end - length:end] for end, length in zip(ends, lengths)]
 
     def neighbours(self, text: int) -> np.ndarray:
         """All texts, the most similar first."""
-        return np.argsort(-self.weights[self.terms[text]].sum(axis=0), kind="stable")
+        return np.argsort(-self.weights[np.unique(self.terms[text])].sum(axis=0), kind="stable")
 
 
 def similarity_keys(ids: np.ndarray) -> tuple[int, int]:
@@ -68,7 +70,8 @@ def similarity_keys(ids: np.ndarray) -> tuple[int, int]:
     runs = np.zeros(len(ids) - length + 1, np.uint64)
     for k in range(length):
         runs = runs * np.uint64(0x9E3779B97F4A7C15) + ids[k:k + len(runs)]
-    return tuple(int(mixed(runs + np.uint64(seed)).min().view(np.int64)) for seed in (1, 1 << 20))
+    hashes = mixed(runs)
+    return int(hashes.min().view(np.int64)), int((hashes * np.uint64(0x9E3779B97F4A7C15)).min().view(np.int64))
 
 
 def filled_windows(texts: list[np.ndarray], done: list[int], window: int) -> Iterator[list[tuple[int, int, int]]]:
