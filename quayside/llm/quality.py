@@ -85,7 +85,7 @@ def resample_good(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     the number of documents drawn: all that weigh more than the value that best
     parts those.  Contradicting labels count as 0.  Without good and bad labels
     everything is drawn.  Null and empty texts weigh 1, as a text about which
-    nothing is known.  Repeated rows are drawn or left apart.  Equal ``seed``,
+    nothing is known.  Repeated rows share their noise, so all of them are drawn or none.  Equal ``seed``,
     equal draw.
     """
     scored, cut = log_weights(docs, labels, id_column, text_column, buckets, most_labels)

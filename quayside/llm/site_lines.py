@@ -52,7 +52,7 @@ def drop_site_lines(pages: DataFrame, id_column: str = "page_id", host_column: s
     A line is dropped from all pages of a host when it stands on more than
     ``ratio`` of them, however often on each; hosts with fewer than
     ``least_pages`` pages keep everything, as nothing can be said about them.
-    Lines are compared without white space at their ends, and blank lines
+    Lines are compared without spaces at their ends, and blank lines
     are left out.  ``dropped`` counts the lines removed.  Null hosts are one host,
     null texts are empty.  Repeated rows are pages of their own.
     """
