@@ -22,8 +22,6 @@ from quayside.sources import tables
 from tests.oracle import assert_same
 
 
-
-
 def instant(text):
     text = text.strip(" ")
     if len(text) > 1 and text[0] == text[-1] == '"':
