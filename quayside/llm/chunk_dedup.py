@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import WHITE_SPACE, content_key, keep_by_key, numbered
+from quayside.llm.tables import WHITE_SPACE, content_key, keep_by_key, numbered, saved
 
 #: A chunk ends after three letters of this set once it has 512 characters, at 4096 at the latest.
 CHUNK = r"(?s).{512,4093}?[dhlptDHLPT]{3}|.{1,4096}"
@@ -51,18 +51,15 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     lists = numbered(texts.select(
         "doc_id", "key", "n_chars", F.sha2("text", 256).alias("text_sha256"),
         F.transform(chunks(F.col("text")), lambda chunk: F.xxhash64(chunk)).alias("recipe")))
-    unsure = (lists.select("recipe", F.explode("recipe").alias("chunk_id"))
-              .join(clashing_identifiers(texts), "chunk_id", "left_semi")
-              .select("recipe", F.lit(True).alias("unsure")).distinct())
+    lists = lists.withColumn("apart", F.lit(""))
+    clashes = saved(clashing_identifiers(texts))
+    if not clashes.isEmpty():
+        unsure = (lists.select("row", F.explode("recipe").alias("chunk_id")).join(clashes, "chunk_id", "left_semi")
+                  .select("row", F.lit(True).alias("unsure")).distinct())
+        lists = lists.join(unsure, "row", "left").withColumn("apart", F.when(F.col("unsure"), F.col("text_sha256")).otherwise(""))
     rank = F.struct(-F.col("n_chars"), F.isnull("doc_id"), "doc_id", "row")
-    # Copies are combined before anything is joined by list, so a hot list stays one row.
-    combined = lists.groupBy("recipe", "text_sha256").agg(F.min(rank).alias("first"), F.count("*").alias("group_size"))
-    groups = (combined.join(unsure, "recipe", "left")
-              .groupBy("recipe", F.when(F.col("unsure"), F.col("text_sha256")).alias("apart"))
-              .agg(F.min("first").alias("first"), F.sum("group_size").alias("group_size"))
-              .withColumnRenamed("recipe", "group_recipe"))
-    same = F.isnull("apart") | (F.col("apart") == F.col("text_sha256"))
-    return (lists.join(groups, (F.col("recipe") == F.col("group_recipe")) & same)
+    groups = lists.groupBy("recipe", "apart").agg(F.min(rank).alias("first"), F.count("*").alias("group_size"))
+    return (lists.join(groups, ["recipe", "apart"])
             .select("doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
                     (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256", "key"))
 

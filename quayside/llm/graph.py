@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import saved
+from quayside.llm.tables import look_up, saved
 
 
 def smallest_reachable(linked: np.ndarray, own: np.ndarray) -> np.ndarray:
@@ -27,19 +27,20 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing moves: every node hands its larger
     neighbours, then its smaller ones, to the smallest neighbour.  Minima are
-    combined before the shuffle and a node with very many links is only ever
-    the streamed side of a join, so no task holds a whole component.  The
-    number of steps grows with the logarithm of the longest chain.
+    combined before the shuffle, and the few nodes with very many links get
+    theirs by broadcast, so the links of one node stay spread over all tasks.
+    The number of steps grows with the logarithm of the longest chain.
     """
     stars = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .where("a != b").distinct())
     mark = None
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        outer = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        smallest = outer.groupBy("a").agg(F.min("b").alias("low"))
-        inner = outer.join(smallest, "a").select(
+        smallest = saved(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"), F.count("*").alias("links")))
+        outer = saved(look_up(both, smallest, "a", "links").where("b > a")
+                      .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        smallest = saved(outer.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("links")))
+        inner = look_up(outer, smallest, "a", "links").select(
             F.explode(F.array(F.struct(F.col("a"), F.col("low").alias("b")),
                               F.struct(F.greatest("b", "low").alias("a"), F.least("b", "low").alias("b")))).alias("link"))
         stars = saved(inner.select("link.*").where("a != b").distinct())

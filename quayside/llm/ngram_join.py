@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.graph import components, smallest_reachable
 from quayside.llm.ngrams import MinHash, WordHashes, bands_for, mixed, ngram_set
-from quayside.llm.tables import content_key, keep_by_key, numbered, saved, share_package
+from quayside.llm.tables import content_key, keep_by_key, look_up, numbered, saved, share_package
 
 #: Sets of one bucket that a task compares with as many others at a time.
 BLOCK = 256
@@ -108,7 +108,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     signed = numbered(signatures(texts, n, bands, rows))
     same = ["size", "digest", "other_digest"]
     sets = numbered(signed.where("size > 0").groupBy(*same).agg(
-        F.first("bands").alias("bands"), F.min("key").alias("key"), F.count("*").alias("copies")), "node")
+        F.first("bands").alias("bands"), F.min("key").alias("key"), F.count("*").alias("copies"),
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first")), "node")
 
     met = sets.select("node", F.posexplode("bands").alias("band", "value"))
     buckets = met.groupBy("band", "value").agg(
@@ -134,15 +135,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     classes = components(compared.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    nodes = (sets.select("node", "copies", *same).join(links, "node", "left").join(classes, "node", "left")
-             .select(*same, F.coalesce("component", "node").alias("component"),
-                     (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    members = signed.drop("bands").join(nodes, same, "left").withColumn(
-        "component", F.coalesce("component", -1 - F.col("row")))
-    first = members.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
-    return members.join(first, "component").select(
-        "doc_id", F.col("first.doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (F.col("row") == F.col("first.row")).alias("kept"), "key")
+    nodes = saved(sets.select("node", "copies", "first", *same).join(links, "node", "left").join(classes, "node", "left")
+                  .select(*same, "copies", "first", F.coalesce("component", "node").alias("component"),
+                          (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    firsts = saved(nodes.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("sets")))
+    classed = saved(look_up(nodes.drop("first"), firsts, "component", "sets").select(*same, "copies", "n_links", "first"))
+    alone = signed.where("size = 0").select(
+        "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"), F.lit(True).alias("kept"), "key")
+    return look_up(signed.where("size > 0").drop("bands"), classed, same, "copies").select(
+        "doc_id", F.col("first.doc_id").alias("class_id"), "n_links",
+        (F.col("row") == F.col("first.row")).alias("kept"), "key").unionByName(alone)
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:

@@ -53,6 +53,21 @@ def latest_before(events: DataFrame) -> DataFrame:
             .join(carried, ["url", "part"]).withColumn("latest", F.coalesce("latest", "carried")).drop("part", "carried"))
 
 
+def dealt_over_copies(judged: DataFrame, bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Adds ``copy`` and ``body_copy``, to join on beside the response's id: a response with over a
+    1024th of all revisits is copied once per such share, and its revisits are dealt over the copies."""
+    share = judged.count() // 1024 + 1
+    hot = F.broadcast(saved(judged.groupBy("response_id").count().where(F.col("count") > share)  # at most 1024 rows
+                            .where("response_id is not null")
+                            .select(F.col("response_id").alias("hot_id"), F.ceil(F.col("count") / share).alias("copies"))))
+    copies = F.coalesce("copies", F.lit(1))
+    judged = judged.join(hot, F.col("response_id") == F.col("hot_id"), "left").withColumn(
+        "copy", F.pmod(F.xxhash64("record_id", "date"), copies)).drop("hot_id", "copies")
+    bodies = bodies.join(hot, F.col("body_id") == F.col("hot_id"), "left").withColumn(
+        "body_copy", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1))).drop("hot_id", "copies")
+    return judged, bodies
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per record with status 304: ``record_id, url, date, response_id,
     outcome, headers, payload``.
@@ -79,11 +94,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     agree = F.coalesce(own["etag"] == known["etag"], own["changed"] == known["changed"])
     outcome = (F.when(F.isnull("latest"), "missing").when(F.isnull(agree), "unverified")
                .when(agree, "resolved").otherwise("changed"))
-    judged = matched.select("record_id", F.col("own_url").alias("url"), "date", F.col("latest.record_id").alias("response_id"),
-                            outcome.alias("outcome"), "headers")
+    judged = saved(matched.select("record_id", F.col("own_url").alias("url"), "date", F.col("latest.record_id").alias("response_id"),
+                            outcome.alias("outcome"), "headers"))
     bodies = records.where(full).select(F.col("record_id").alias("body_id"), F.col("headers").alias("old"), "payload").dropDuplicates(["body_id"])
+    judged, bodies = dealt_over_copies(judged, bodies)
     renews = F.map_filter("headers", lambda name, _: name.isin(*RENEWED))
     stays = F.map_filter("old", lambda name, _: ~F.coalesce(F.map_contains_key(renews, name), F.lit(False)))
-    found = judged.join(bodies, (F.col("response_id") == F.col("body_id")) & (F.col("outcome") == "resolved"), "left")
+    found = judged.join(bodies, (F.col("response_id") == F.col("body_id")) & (F.col("copy") == F.col("body_copy")) & (F.col("outcome") == "resolved"), "left")
     return found.select("record_id", "url", "date", "response_id", "outcome",
                         F.when(F.isnotnull("body_id"), F.map_concat(stays, renews)).otherwise(F.col("headers")).alias("headers"), "payload")

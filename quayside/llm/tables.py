@@ -85,9 +85,10 @@ def placed(rows: DataFrame, group: str, *order: str) -> DataFrame:
             .withColumn("place", F.col("row") + F.col("shift")).drop("shift"))
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str | list[str], uses: str) -> DataFrame:
     """Inner join with ``table``, whose ``key`` is unique and whose ``uses`` says how many
-    rows have it.  Keys of over a 1024th of the rows, so at most 1024, are broadcast."""
+    rows have it.  Keys of over a 1024th of the rows, so at most 1024, are broadcast.
+    Both sides are read more than once, so they should be saved."""
     share = (table.agg(F.sum(uses)).first()[0] or 0) / 1024
     hot = F.broadcast(table.where(F.col(uses) > share))
     rest = rows.join(hot.select(key), key, "left_anti").join(table.where(F.col(uses) <= share), key)

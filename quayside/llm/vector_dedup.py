@@ -38,6 +38,18 @@ def usable(vector) -> bool:
     return bool(np.isfinite(values).all() and values.any())
 
 
+def passes_for(vectors: int, window: int, threshold: float, recall: float) -> int:
+    """Passes after which two of ``vectors`` at ``threshold`` have met with the chance ``recall``.
+
+    They meet in a pass when the leading signs that leave about half a ``window`` of vectors
+    agree, each with the chance 1 - angle / pi.  There are at least 16 passes, as vectors in
+    clusters share more signs than evenly spread ones.
+    """
+    signs = max(0.0, math.log2(max(1, vectors) / (window / 2)))
+    meet = (1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi) ** signs
+    return max(16, math.ceil(math.log(1 - recall) / math.log1p(-meet))) if meet < 1 else 16
+
+
 def hash_orders(passes: int, bits: int, seed: int):
     """Adds to each usable vector its place in the order of every pass: ``bits`` signs of
     random projections, the first sign weighing most."""
@@ -129,7 +141,7 @@ def links_inside(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
-                           label_column: str = "label", threshold: float = 0.93, passes: int = 16,
+                           label_column: str = "label", threshold: float = 0.93, recall: float = 0.9999,
                            window: int = 128, bits: int = 48, seed: int = 1) -> DataFrame:
     """One row per input row: ``vec_id, n_links, component_id, kept``.
 
@@ -141,14 +153,16 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     vectors and those with a null label or null components link with nothing.
     Repeated rows are vectors of their own.  Other columns are not read.
 
-    A pair meets in a pass when about log2(vectors of the label / ``window``)
-    leading signs agree; raise ``passes`` or ``window`` with the data.
+    ``recall`` is the chance that a pair right at ``threshold`` meets in some pass;
+    the number of passes follows from it and from the largest label (``passes_for``).
     """
     share_package(vectors.sparkSession)
     source = numbered(vectors.select(F.col(id_column).alias("vec_id"), F.col(vector_column).alias("vector"),
                                      F.col(label_column).alias("label")))
     kinds = dict(source.dtypes)
     labelled = source.where("label is not null").select("row", F.xxhash64("label").alias("label"), "vector")
+    largest = labelled.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    passes = passes_for(largest, window, threshold, recall)
     ordered = labelled.mapInPandas(
         hash_orders(passes, bits, seed),
         f"row long, label long, vector {kinds['vector']}, length long, places array<long>")

@@ -7,12 +7,14 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from quayside.llm import chunk_dedup
 from quayside.llm.chunk_dedup import drop_exact_duplicates, exact_duplicates
 from quayside.llm.graph import components
 from quayside.llm.ngram_join import drop_near_duplicates, near_duplicates
 from quayside.llm.ngrams import bands_for
-from quayside.llm.vector_dedup import near_duplicate_vectors
+from quayside.llm.vector_dedup import near_duplicate_vectors, passes_for
 
 SCHEMA = "doc_id long, text string, key string, row int"  # two names that the operators use themselves
 
@@ -61,6 +63,14 @@ def test_equal_texts_form_groups_and_the_longest_stays(spark, documents):
     assert sorted(r.text_sha256 for r in rows if r.kept) == sorted(expected)
 
 
+def test_clashing_chunk_identifiers_change_nothing(spark, documents, monkeypatch):
+    docs = spark.createDataFrame(documents, SCHEMA)
+    expected = exact_duplicates(docs).drop("key").collect()
+    monkeypatch.setattr(chunk_dedup, "clashing_identifiers", lambda texts: texts.select(
+        F.explode(chunk_dedup.chunks(F.col("text"))).alias("chunk")).select(F.xxhash64("chunk").alias("chunk_id")).distinct())
+    assert sorted(map(repr, exact_duplicates(docs).drop("key").collect())) == sorted(map(repr, expected))
+
+
 def test_dropping_duplicates_keeps_all_columns(spark, documents):
     docs = spark.createDataFrame(documents, SCHEMA)
     exact, near = drop_exact_duplicates(docs), drop_near_duplicates(docs)
@@ -105,6 +115,25 @@ def test_components_of_a_chain_and_a_hub(spark):
     assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 140), 100)}
 
 
+def test_passes_grow_with_the_vectors():
+    assert passes_for(0, 128, 0.93, 0.9999) == passes_for(1000, 128, 0.93, 0.9999) == 16
+    few, many = passes_for(10**6, 128, 0.93, 0.9999), passes_for(10**9, 128, 0.93, 0.9999)
+    assert 16 < few < many < 1000
+
+
+def test_embeddings_meet_as_often_as_stated(spark):
+    draw = np.random.default_rng(4)
+    first = draw.standard_normal((20_000, 8))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    side = draw.standard_normal(first.shape)
+    side -= (side * first).sum(axis=1, keepdims=True) * first
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    rows = [(k, v.tolist(), 1) for k, v in enumerate(np.concatenate([first, 0.999 * first + np.sqrt(1 - 0.999 ** 2) * side]))]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"),
+                                   threshold=0.9989, window=8, recall=0.99)
+    assert found.where("n_links > 0").count() >= 0.99 * len(rows)
+
+
 def test_embeddings_match_brute_force(spark):
     draw = np.random.default_rng(3)
     centres = draw.standard_normal((8, 16))
