@@ -62,29 +62,29 @@ def drop_late(stream: DataFrame, row_id: str, time_col: str = "arrival", window:
                        F.col("window.start").alias("window_start"))
 
 
-def poll_watermarks(errors: DataFrame, poll_col: str = "poll_start", time_col: str = "arrival",
-                    lateness_seconds: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
-    """The watermark in force when each poll is processed: the latest arrival
-    among error lines of earlier polls, minus the lateness (null before the
-    first).
-
-    Computed on one row per poll (bounded by the time span, not the data),
-    so the ordered window over polls stays small.
+def latest_per_poll(errors: DataFrame, poll_col: str = "poll_start", time_col: str = "arrival",
+                    known: DataFrame | None = None) -> DataFrame:
+    """``poll_col, latest, earlier``: the latest arrival among a poll's error lines and among
+    those of all polls before it (null for the first).
+
+    ``known`` holds such a row for the last poll seen before these lines.  Computed on
+    one row per poll (bounded by the time span, not the data), so the
+    ordered window over polls stays small.
     """
-    per_poll = errors.groupBy(poll_col).agg(F.max(time_col).alias("_latest"))
-    earlier = Window.orderBy(poll_col).rowsBetween(Window.unboundedPreceding, -1)
-    return per_poll.select(
-        poll_col,
-        (F.max("_latest").over(earlier) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_seconds)))
-        .alias("watermark"),
-    )
+    per_poll = errors.filter(F.col(poll_col).isNotNull()).groupBy(poll_col).agg(
+        F.max(time_col).alias("latest"), F.lit(None).cast("timestamp").alias("earlier"))
+    if known is not None:
+        per_poll = per_poll.unionByName(known).groupBy(poll_col).agg(F.max("latest").alias("latest"), F.max("earlier").alias("earlier"))
+    before = Window.orderBy(poll_col).rowsBetween(Window.unboundedPreceding, -1)
+    until = Window.orderBy(poll_col).rowsBetween(Window.unboundedPreceding, 0)
+    return per_poll.select(poll_col, "latest", F.greatest(F.max("latest").over(before), F.max("earlier").over(until)).alias("earlier"))
 
 
 def with_lateness(errors: DataFrame, poll_col: str = "poll_start", time_col: str = "arrival",
-                  lateness_seconds: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
-    """Mark each error line ``late`` when its window end is at or before the
-    watermark of its poll, replaying poll-by-poll delivery in batch."""
-    marks = poll_watermarks(errors, poll_col, time_col, lateness_seconds)
+                  lateness_seconds: int = ALLOWED_LATENESS_SECONDS, known: DataFrame | None = None) -> DataFrame:
+    """Mark each error line ``late`` when its window end is at or before the ``watermark`` of
+    its poll: the latest arrival of earlier polls minus the lateness."""
+    marks = latest_per_poll(errors, poll_col, time_col, known).select(
+        poll_col, (F.col("earlier") - F.make_dt_interval(secs=F.lit(lateness_seconds))).alias("watermark"))
     joined = errors.join(marks, poll_col, "left")
-    end = window_end(time_col)
-    return joined.withColumn("late", F.coalesce(end <= F.col("watermark"), F.lit(False)))
+    return joined.withColumn("late", F.coalesce(window_end(time_col) <= F.col("watermark"), F.lit(False)))
