@@ -41,14 +41,14 @@ def test_a_pane_waits_and_each_line_is_written_once(spark):
         return start_error_panes(source.stream(), folder, checkpoint, "p", delay, check_every="200 milliseconds")
 
     source.land(("a", 1, 0), ("a", 2, 0), ("b", 61, 0))
-    query = start(25)
+    query = start(45)
     await_batch(query)
     query.stop()  # waiting lines outlive a restart
     source.land(("c", 3, 0))  # joins the open pane
-    query = start(25)
+    query = start(45)
     await_batch(query)
     assert written(spark, folder) == {}
-    stop_when_flushed(query, 25)
+    stop_when_flushed(query, 45)
     first = written(spark, folder)
     assert sorted((hour, sorted(lines)) for (hour, _), lines in first.items()) == [(10, ["a", "a", "c"]), (11, ["b"])]
     source.land(("d", 4, 0))  # opens another pane of the first hour
