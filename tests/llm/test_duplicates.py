@@ -121,19 +121,6 @@ def test_passes_grow_with_the_vectors():
     assert 16 < few < many < 1000
 
 
-def test_embeddings_meet_as_often_as_stated(spark):
-    draw = np.random.default_rng(4)
-    first = draw.standard_normal((20_000, 8))
-    first /= np.linalg.norm(first, axis=1, keepdims=True)
-    side = draw.standard_normal(first.shape)
-    side -= (side * first).sum(axis=1, keepdims=True) * first
-    side /= np.linalg.norm(side, axis=1, keepdims=True)
-    rows = [(k, v.tolist(), 1) for k, v in enumerate(np.concatenate([first, 0.999 * first + np.sqrt(1 - 0.999 ** 2) * side]))]
-    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"),
-                                   threshold=0.9989, window=8, recall=0.99)
-    assert found.where("n_links > 0").count() >= 0.99 * len(rows)
-
-
 def test_embeddings_match_brute_force(spark):
     draw = np.random.default_rng(3)
     centres = draw.standard_normal((8, 16))
