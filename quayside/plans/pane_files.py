@@ -6,6 +6,8 @@ earliest that pane 0 does not hold opens pane 1, and so on.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,18 +35,25 @@ def for_all_parts(hours: DataFrame) -> DataFrame:
 def pane_starts(lines: DataFrame, seconds: int = FLUSH_SECONDS) -> DataFrame:
     """``feed_id, window_start, starts``: the arrivals that open the panes of each hour, in order.
 
-    Every round finds the next pane of all hours at once, as a minimum that is combined before the
-    shuffle; an hour has at most 3600 / ``seconds`` panes and so many rounds.
+    Panes open at least ``seconds`` apart, so a slot of that length opens one at most.  Every round
+    reads the arrivals of one slot alone and finds what it opens in all hours at once, as a minimum
+    that is combined before the shuffle.
     """
-    arrivals = dealt(lines.select(*HOUR, "arrival").distinct()).checkpoint()
-    opened = arrivals.groupBy(*HOUR).agg(F.min("arrival").alias("start")).checkpoint()
-    starts = opened
-    while not opened.isEmpty():
-        left = arrivals.join(for_all_parts(opened), [*HOUR, "part"]).filter(
-            F.col("arrival") >= F.col("start") + F.make_dt_interval(secs=F.lit(seconds)))
-        opened = left.groupBy(*HOUR).agg(F.min("arrival").alias("start")).checkpoint()
-        starts = starts.unionByName(opened)
-    return starts.groupBy(*HOUR).agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    spark = lines.sparkSession
+    saved = new_work_dir(spark, "pane-arrivals")
+    slot = F.floor((F.unix_micros("arrival") - F.unix_micros("window_start")) / F.lit(seconds * 1_000_000))
+    times = dealt(lines.select(*HOUR, "arrival").distinct()).withColumn("slot", slot).filter(F.col("slot").isNotNull())
+    times.sortWithinPartitions("slot").write.mode("append").parquet(saved)
+    arrivals = spark.read.schema(times.schema).parquet(saved)
+    slots = sorted(row.slot for row in arrivals.select("slot").distinct().collect())
+    latest = starts = arrivals.groupBy(*HOUR).agg(F.min("arrival").alias("start")).checkpoint()
+    for number in slots[1:]:
+        left = arrivals.filter(F.col("slot") == number).join(for_all_parts(latest), [*HOUR, "part"]).filter(
+            F.col("arrival") >= F.col("start") + F.make_dt_interval(secs=F.lit(seconds))).select(*HOUR, "arrival")
+        latest = left.unionByName(latest, allowMissingColumns=True).groupBy(*HOUR).agg(
+            F.coalesce(F.min("arrival"), F.min("start")).alias("start")).checkpoint()
+        starts = starts.unionByName(latest)
+    return starts.groupBy(*HOUR).agg(F.sort_array(F.collect_set("start")).alias("starts"))
 
 
 def utc_text(time: Column) -> Column:
@@ -59,6 +68,19 @@ def with_panes(lines: DataFrame, seconds: int = FLUSH_SECONDS) -> DataFrame:
     return dealt(lines).join(starts, [*HOUR, "part"]).withColumn("pane", opened - 1).drop("starts", "part")
 
 
+@contextmanager
+def listing_tasks(spark: SparkSession, tasks: int):
+    """List folders in at most ``tasks`` tasks per job, each taking many; Spark's own limit gives almost every
+    pane's folder a task."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(tasks))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_pane_files(spark: SparkSession, tables_dir: str, error_dir: str | None = None) -> DataFrame:
     """Write each feed's error lines, a text file per pane, and return what the files
     hold: ``feed_id, error_file, line``.  A file's name gives its feed's prefix, its hour and its pane."""
@@ -74,7 +96,8 @@ def write_pane_files(spark: SparkSession, tables_dir: str, error_dir: str | None
     named = with_panes(errors).join(prefixes, "feed_id").select("feed_id", name.alias("error_file"), "value")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # a fixed number: else small panes are all written by one task
     named.repartition(tasks, "feed_id", "error_file").write.mode("append").partitionBy("feed_id", "error_file").text(error_dir)
-    written = spark.read.schema("value STRING, feed_id BIGINT, error_file STRING").text(error_dir)
+    with listing_tasks(spark, tasks):
+        written = spark.read.schema("value STRING, feed_id BIGINT, error_file STRING").text(error_dir)
     return written.select("feed_id", "error_file", F.col("value").alias("line"))
 
 

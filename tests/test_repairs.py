@@ -151,3 +151,25 @@ def test_panes_start_at_the_first_line_left(spark):
             expected[feed, arrival, pane] += 1
     found = with_panes(spark.createDataFrame(lines, "feed_id BIGINT, arrival TIMESTAMP, window_start TIMESTAMP"))
     assert Counter((row.feed_id, row.arrival, row.pane) for row in found.collect()) == expected
+
+
+def test_reading_many_pane_files_takes_few_tasks(spark):
+    """A feed with a pane in each of 60 hours; the lines are made up for the test."""
+    folder, start, group = new_work_dir(spark, "tables"), datetime.datetime(2025, 3, 1), uuid.uuid4().hex
+    lines = [(1, n, start + datetime.timedelta(hours=n), f"no fields {n}") for n in range(60)]
+    for name, rows, schema in [
+            ("feeds", [(1, "/landing/f/*.csv", "/errors/f/")], "feed_id BIGINT, file_pattern STRING, error_prefix STRING"),
+            ("delivered_files", [(1, "/landing/f/a.csv", start)], "file_id BIGINT, file_path STRING, discovered_ts TIMESTAMP"),
+            ("feed_lines", lines, "file_id BIGINT, line_no INT, arrival_ts TIMESTAMP, line STRING")]:
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    spark.sparkContext.setJobGroup(group, "pane files")
+    try:
+        written = write_pane_files(spark, folder)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert Counter(row.line for row in written.collect()) == Counter(line for *_, line in lines)
+    status = spark.sparkContext.statusTracker()
+    jobs = [status.getJobInfo(job) for job in status.getJobIdsForGroup(group)]
+    stages = [status.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+    tasks = [stage.numTasks for stage in stages if stage]
+    assert tasks and max(tasks) < 60
