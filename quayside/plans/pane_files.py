@@ -81,6 +81,15 @@ def listing_tasks(spark: SparkSession, tasks: int):
         spark.conf.set(key, before)
 
 
+def folder_value(name: str) -> Column:
+    """The value in a file's folder ``name=value``.  Spark can find such columns itself, but takes time that grows
+    with the square of the number of folders."""
+    value = F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1)
+    for _ in range(2):  # escaped once as a folder name and once as part of a URI
+        value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return F.nullif(value, F.lit("__HIVE_DEFAULT_PARTITION__"))
+
+
 def write_pane_files(spark: SparkSession, tables_dir: str, error_dir: str | None = None) -> DataFrame:
     """Write each feed's error lines, a text file per pane, and return what the files
     hold: ``feed_id, error_file, line``.  A file's name gives its feed's prefix, its hour and its pane."""
@@ -97,8 +106,9 @@ def write_pane_files(spark: SparkSession, tables_dir: str, error_dir: str | None
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # a fixed number: else small panes are all written by one task
     named.repartition(tasks, "feed_id", "error_file").write.mode("append").partitionBy("feed_id", "error_file").text(error_dir)
     with listing_tasks(spark, tasks):
-        written = spark.read.schema("value STRING, feed_id BIGINT, error_file STRING").text(error_dir)
-    return written.select("feed_id", "error_file", F.col("value").alias("line"))
+        written = spark.read.schema("value STRING").option("recursiveFileLookup", "true").text(error_dir)
+    return written.select(folder_value("feed_id").cast("long").alias("feed_id"), folder_value("error_file").alias("error_file"),
+                          F.col("value").alias("line"))
 
 
 PANE_FILES_SQL = """

@@ -158,7 +158,7 @@ def test_reading_many_pane_files_takes_few_tasks(spark):
     folder, start, group = new_work_dir(spark, "tables"), datetime.datetime(2025, 3, 1), uuid.uuid4().hex
     lines = [(1, n, start + datetime.timedelta(hours=n), f"no fields {n}") for n in range(60)]
     for name, rows, schema in [
-            ("feeds", [(1, "/landing/f/*.csv", "/errors/f/")], "feed_id BIGINT, file_pattern STRING, error_prefix STRING"),
+            ("feeds", [(1, "/landing/f/*.csv", "/errors/a+b 5%2F=é/")], "feed_id BIGINT, file_pattern STRING, error_prefix STRING"),
             ("delivered_files", [(1, "/landing/f/a.csv", start)], "file_id BIGINT, file_path STRING, discovered_ts TIMESTAMP"),
             ("feed_lines", lines, "file_id BIGINT, line_no INT, arrival_ts TIMESTAMP, line STRING")]:
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
@@ -167,7 +167,9 @@ def test_reading_many_pane_files_takes_few_tasks(spark):
         written = write_pane_files(spark, folder)
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert Counter(row.line for row in written.collect()) == Counter(line for *_, line in lines)
+    found = written.collect()
+    assert Counter(row.line for row in found) == Counter(line for *_, line in lines)
+    assert {(row.feed_id, row.error_file[:-71]) for row in found} == {(1, "/errors/a+b 5%2F=é/")}
     status = spark.sparkContext.statusTracker()
     jobs = [status.getJobInfo(job) for job in status.getJobIdsForGroup(group)]
     stages = [status.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
